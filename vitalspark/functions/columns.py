@@ -118,3 +118,21 @@ def confidence_band(rounded_confidence: Column) -> Column:
 def version_number(version: Column) -> Column:
     """A registry version text as a whole number (``"12"`` beats ``"9"``)."""
     return F.trim(version).try_cast("bigint")
+
+
+def typed_lit(value, dtype: T.DataType | None = None) -> Column:
+    """A literal of ``dtype`` that does not depend on the driver's time zone.
+
+    Naive ``datetime`` values become zone-less timestamps from their ISO text, so a
+    literal compared with a ``timestamp_ntz`` column means the same wall-clock time on
+    every machine.
+    """
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        target = dtype if dtype is not None else T.TimestampNTZType()
+        text = value.replace(tzinfo=None).isoformat(sep=" ") if value.tzinfo is None else value.isoformat()
+        return F.lit(text).cast(target)
+    if dtype is None:
+        return F.lit(value)
+    return F.lit(value).cast(dtype)

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalspark.functions.columns import clean_nan
+from vitalspark.functions.columns import clean_nan, typed_lit
 
 _EPOCH = dt.datetime(1970, 1, 1)
 
@@ -46,7 +46,7 @@ def micros_since_epoch(ts: Column) -> Column:
     ``timestampdiff`` counts calendar microseconds with no time-zone shift for
     ``timestamp_ntz`` columns, so the value is monotone in the timestamp.
     """
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), ts)
+    return F.timestamp_diff("MICROSECOND", typed_lit(_EPOCH), ts)
 
 
 def _bucket_of(ts: Column, width_micros: int) -> Column:
@@ -203,7 +203,7 @@ def features_as_of(
         not_null = not_null & F.col(k).isNotNull()
     wanted = entities.select(*keys).where(not_null).distinct()
     out = wanted.join(newest, keys, "left")
-    cols = [*[F.col(k) for k in keys], F.lit(instant).alias(time_alias)]
+    cols = [*[F.col(k) for k in keys], typed_lit(instant).alias(time_alias)]
     if feature_time_alias:
         cols.append(F.col(feature_time).alias(feature_time_alias))
     cols += [F.col(c) for c in feature_columns]

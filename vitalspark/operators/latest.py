@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.columns import clean_nan
+from vitalspark.functions.columns import clean_nan, typed_lit
 
 
 def latest_per_key(
@@ -53,10 +53,10 @@ def rows_in_time_range(
     cond = F.col(time_col).isNotNull()
     if start is not None:
         cond = cond & (
-            (F.col(time_col) >= F.lit(start)) if start_inclusive else (F.col(time_col) > F.lit(start))
+            (F.col(time_col) >= typed_lit(start)) if start_inclusive else (F.col(time_col) > typed_lit(start))
         )
     if end is not None:
-        cond = cond & (F.col(time_col) <= F.lit(end))
+        cond = cond & (F.col(time_col) <= typed_lit(end))
     return df.where(cond)
 
 
@@ -113,5 +113,5 @@ def lookup_latest(
     if max_age is not None:
         if as_of is None or time_col is None:
             raise ValueError("max_age needs as_of and time_col")
-        rows = rows.where(F.col(time_col) >= F.lit(as_of - max_age))
+        rows = rows.where(F.col(time_col) >= typed_lit(as_of - max_age))
     return wanted.join(rows, keys, "left")

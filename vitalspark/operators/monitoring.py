@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalspark.functions.columns import clean_nan, confidence, confidence_band, decision_label
+from vitalspark.functions.columns import clean_nan, confidence, confidence_band, decision_label, typed_lit
 
 
 def prediction_counts(log: DataFrame, batch: str = "batch_id", prediction: str = "prediction") -> DataFrame:
@@ -51,7 +51,7 @@ def positive_rate_by_batch(log: DataFrame, batch: str = "batch_id", prediction:
 
 def predictions_since(log: DataFrame, instant: dt.datetime, time_col: str = "prediction_timestamp") -> DataFrame:
     """Rows made strictly after ``instant`` (the filter reaches the Parquet scan)."""
-    return log.where(F.col(time_col) > F.lit(instant))
+    return log.where(F.col(time_col) > typed_lit(instant))
 
 
 def decide_and_confidence(log: DataFrame, probability: str = "probability_class_1") -> DataFrame:
