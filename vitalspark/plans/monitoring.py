@@ -212,3 +212,41 @@ def append_to_history(history: PartitionedHistory, batch: DataFrame) -> DataFram
 def open_history(spark: SparkSession, path: str | None = None) -> PartitionedHistory:
     """The prediction history stored at ``path`` (a new folder when not given)."""
     return PartitionedHistory(spark, path or job_folder(spark, "prediction_history"))
+
+
+def rerun_of_newest_batch(log: DataFrame) -> DataFrame:
+    """The distinct rows of the newest batch, tagged as a rerun with a ``source``
+    column the history does not have."""
+    newest = log.agg(F.max("batch_id").alias("_newest"))
+    return (
+        log.join(newest, F.col("batch_id") == F.col("_newest"))
+        .drop("_newest")
+        .distinct()
+        .withColumn("source", F.lit("rerun"))
+    )
+
+
+def append_prediction_batch(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write the prediction log as the history, then append a rerun of its newest batch.
+
+    The rerun replaces that batch id in the history; the other batches stay as they
+    are. Both writes are partitioned by batch id and kept with a CSV copy, and the
+    history is read back with both column sets merged by name.
+    """
+    log = _log(spark, root)
+    history = open_history(spark, store)
+    batch_ids = sorted(r[0] for r in log.select("batch_id").distinct().collect())
+    history.append(log, batch_ids)
+    history.append(rerun_of_newest_batch(log), batch_ids[-1:])
+    return history.read()
+
+
+APPEND_PREDICTION_BATCH_SQL = """
+WITH newest AS (SELECT max(batch_id) AS b FROM prediction_log)
+SELECT *, CAST(NULL AS VARCHAR) AS source
+FROM prediction_log
+WHERE batch_id <> (SELECT b FROM newest)
+UNION ALL
+SELECT *, 'rerun' AS source
+FROM (SELECT DISTINCT * FROM prediction_log WHERE batch_id = (SELECT b FROM newest))
+"""
