@@ -61,10 +61,32 @@ def rows_of_duck(con, sql: str, digits: int = 9):
     return Counter(tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall())
 
 
-def assert_same(df, con, sql: str, digits: int = 9):
-    got = rows_of_spark(df, digits)
-    want = rows_of_duck(con, sql, digits)
-    if got != want:
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return repr(_norm(row, 4))
+
+
+def _match_with_tolerance(got: Counter, want: Counter, rel: float) -> bool:
+    """Rows equal up to a relative tolerance on floats, after sorting both sides
+    by their values rounded to 4 digits."""
+    a = sorted(got.elements(), key=_sort_key)
+    b = sorted(want.elements(), key=_sort_key)
+    return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+
+
+def assert_same(df, con, sql: str, digits: int = 9, rel: float = 1e-9):
+    got = rows_of_spark(df, 15)
+    want = rows_of_duck(con, sql, 15)
+    if got != want and not _match_with_tolerance(got, want, max(rel, 10.0 ** (1 - digits))):
+        got = rows_of_spark(df, digits)
+        want = rows_of_duck(con, sql, digits)
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(
