@@ -30,68 +30,121 @@ def parse(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def json_kind(v: Column) -> Column:
+def kind_of(v: Column, schema: Column) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object`` of a
-    parsed variant (NULL when the text did not parse)."""
-    s = F.schema_of_variant(v)
+    parsed variant, given its ``schema_of_variant`` (NULL when the text did not
+    parse)."""
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s == "VOID", F.lit("null"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
+        .when(schema == "VOID", F.lit("null"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
         .otherwise(F.lit("number"))
     )
 
 
+def json_kind(v: Column) -> Column:
+    """The kind of a parsed variant (see ``kind_of``)."""
+    return kind_of(v, F.schema_of_variant(v))
+
+
 def _keys(v: Column) -> Column:
     return F.json_object_keys(F.to_json(v))
 
 
-def is_empty(v: Column) -> Column:
+def _array(v: Column, path: str = "$") -> Column:
+    """The elements at ``path`` when it holds an array, else NULL."""
+    return F.try_variant_get(v, path, "array<variant>")
+
+
+def _is_empty(v: Column, kind: Column, keys: Column) -> Column:
     """Unparseable text or a falsy value: null, false, 0, "", {} or []."""
-    kind = json_kind(v)
     return (
         v.isNull()
         | (kind == "null")
         | ((kind == "boolean") & ~F.variant_get(v, "$", "boolean"))
         | ((kind == "number") & (F.try_variant_get(v, "$", "double") == 0))
         | ((kind == "string") & (F.variant_get(v, "$", "string") == ""))
-        | ((kind == "object") & (F.size(_keys(v)) == 0))
-        | ((kind == "array") & (F.json_array_length(F.to_json(v)) == 0))
+        | ((kind == "object") & (F.size(keys) == 0))
+        | ((kind == "array") & (F.size(_array(v)) == 0))
     )
 
 
-def body_class(v: Column) -> Column:
-    """``empty``, ``not_object`` or ``object`` for a parsed body."""
-    return F.when(is_empty(v), F.lit("empty")).when(json_kind(v) != "object", F.lit("not_object")).otherwise(
-        F.lit("object")
+def _field(v: Column, key: str) -> Column:
+    return F.variant_get(v, _path(key), "variant")
+
+
+def _number(field: Column, kind: Column) -> Column:
+    """A field read as a double: numbers, true/false as 1/0, numeric strings."""
+    text = F.regexp_replace(F.variant_get(field, "$", "string"), r"^\s+|\s+$", "")
+    return (
+        F.when(kind == "number", F.try_variant_get(field, "$", "double"))
+        .when(kind == "boolean", F.variant_get(field, "$", "boolean").cast("double"))
+        .when((kind == "string") & text.rlike(_NUMBER), text.try_cast("double"))
     )
 
 
-def _field(v: Column, key: str) -> Column:
-    return F.variant_get(v, _path(key), "variant")
+def describe(df: DataFrame, v: str, fields: Sequence[str] = ()) -> DataFrame:
+    """``df`` with the parts of variant column ``v`` that the rules read.
 
+    Added columns: ``_kind``, ``_keys``, ``_class`` (``empty``, ``not_object`` or
+    ``object``) and, per field ``i``, ``_f{i}`` (the value), ``_fk{i}`` (its kind) and
+    ``_x{i}`` (its value as a number). Each part is its own column, computed once per
+    row in successive projections; the rules then combine plain columns instead of
+    re-deriving the same variant functions in every branch.
+    """
+    col = F.col(v)
+    fields = list(fields)
+    step = df.select(
+        "*",
+        F.schema_of_variant(col).alias("_schema"),
+        _keys(col).alias("_keys"),
+        *[_field(col, f).alias(f"_f{i}") for i, f in enumerate(fields)],
+    )
+    step = step.select(
+        "*",
+        kind_of(col, F.col("_schema")).alias("_kind"),
+        *[F.schema_of_variant(F.col(f"_f{i}")).alias(f"_fs{i}") for i in range(len(fields))],
+    )
+    step = step.select(
+        "*",
+        _is_empty(col, F.col("_kind"), F.col("_keys")).alias("_empty"),
+        *[kind_of(F.col(f"_f{i}"), F.col(f"_fs{i}")).alias(f"_fk{i}") for i in range(len(fields))],
+    )
+    step = step.select(
+        "*",
+        F.when(F.col("_empty"), F.lit("empty"))
+        .when(F.col("_kind") != "object", F.lit("not_object"))
+        .otherwise(F.lit("object"))
+        .alias("_class"),
+        *[_number(F.col(f"_f{i}"), F.col(f"_fk{i}")).alias(f"_x{i}") for i in range(len(fields))],
+    )
+    return step.drop("_schema", "_empty", *[f"_fs{i}" for i in range(len(fields))])
 
-def strict_error(v: Column, features: Sequence[str]) -> Column:
-    """First failure of the strict check, or NULL when valid.
+
+def _required(features: Sequence[str]) -> Column:
+    return F.array(*[F.lit(f) for f in features]) if features else F.array().cast("array<string>")
+
+
+def strict_error(features: Sequence[str]) -> Column:
+    """First failure of the strict check over ``describe``'s columns, or NULL.
 
     1. ``empty``; 2. ``not_object``; 3. ``missing:A,B`` (all absent keys, sorted);
     4. per feature in order, ``null:F`` or ``non_numeric:F`` (a string, array or
     object). Booleans count as numbers; numeric strings do not.
     """
-    required = F.array(*[F.lit(f) for f in features]) if features else F.array().cast("array<string>")
-    missing = F.array_sort(F.array_except(required, _keys(v)))
+    missing = F.array_sort(F.array_except(_required(features), F.col("_keys")))
     per_feature = F.lit(None).cast("string")
-    for f in reversed(list(features)):
-        kind = json_kind(_field(v, f))
+    for i, f in reversed(list(enumerate(features))):
+        kind = F.col(f"_fk{i}")
         per_feature = (
             F.when(kind == "null", F.lit(f"null:{f}"))
             .when(kind.isin("string", "array", "object"), F.lit(f"non_numeric:{f}"))
             .otherwise(per_feature)
         )
-    cls = body_class(v)
+    cls = F.col("_class")
     return (
         F.when(cls == "empty", F.lit("empty"))
         .when(cls == "not_object", F.lit("not_object"))
@@ -100,54 +153,38 @@ def strict_error(v: Column, features: Sequence[str]) -> Column:
     )
 
 
-def extra_keys(v: Column, features: Sequence[str]) -> Column:
+def extra_keys(features: Sequence[str]) -> Column:
     """Keys other than the features, sorted; NULL for empty and non-object bodies."""
-    required = F.array(*[F.lit(f) for f in features]) if features else F.array().cast("array<string>")
-    return F.when(body_class(v) == "object", F.array_sort(F.array_except(_keys(v), required)))
+    return F.when(
+        F.col("_class") == "object", F.array_sort(F.array_except(F.col("_keys"), _required(features)))
+    )
 
 
 def validate_strict(requests: DataFrame, features: Sequence[str], body: str = "body") -> DataFrame:
     """``valid``, ``error`` and ``extra_keys`` of every stored request body."""
-    parsed = requests.withColumn("_v", parse(F.col(body)))
-    err = strict_error(F.col("_v"), features)
-    return parsed.select(
-        "request_id",
-        err.isNull().alias("valid"),
-        err.alias("error"),
-        extra_keys(F.col("_v"), features).alias("extra_keys"),
-    )
-
-
-def _as_number(field: Column) -> Column:
-    """A field read as a double: numbers, true/false as 1/0, numeric strings."""
-    kind = json_kind(field)
-    text = F.regexp_replace(F.variant_get(field, "$", "string"), r"^\s+|\s+$", "")
-    return (
-        F.when(kind == "number", F.try_variant_get(field, "$", "double"))
-        .when(kind == "boolean", F.variant_get(field, "$", "boolean").cast("double"))
-        .when((kind == "string") & text.rlike(_NUMBER), text.try_cast("double"))
-    )
+    parsed = requests.select("request_id", parse(F.col(body)).alias("_v"))
+    described = describe(parsed, "_v", features)
+    judged = described.select("request_id", strict_error(features).alias("error"), extra_keys(features).alias("extra_keys"))
+    return judged.select("request_id", F.col("error").isNull().alias("valid"), "error", "extra_keys")
 
 
-def typed_violations(v: Column, fields: Sequence[str]) -> Column:
-    """Every violation of the typed check, in field order.
+def typed_violations(fields: Sequence[str]) -> Column:
+    """Every violation of the typed check over ``describe``'s columns, in field order.
 
     Empty and non-object bodies give ``body:empty`` or ``body:not_object`` alone; for
     an object each field gives ``F:missing``, ``F:not_number`` (null, array, object
     or a non-numeric string) or ``F:negative``.
     """
-    keys = _keys(v)
     items = []
-    for f in fields:
-        field = _field(v, f)
-        num = _as_number(field)
+    for i, f in enumerate(fields):
+        num = F.col(f"_x{i}")
         items.append(
-            F.when(~F.array_contains(keys, f), F.lit(f"{f}:missing"))
+            F.when(~F.array_contains(F.col("_keys"), f), F.lit(f"{f}:missing"))
             .when(num.isNull(), F.lit(f"{f}:not_number"))
             .when(num < 0, F.lit(f"{f}:negative"))
         )
     per_field = F.filter(F.array(*items), lambda x: x.isNotNull())
-    cls = body_class(v)
+    cls = F.col("_class")
     return (
         F.when(cls == "empty", F.array(F.lit("body:empty")))
         .when(cls == "not_object", F.array(F.lit("body:not_object")))
@@ -157,48 +194,58 @@ def typed_violations(v: Column, fields: Sequence[str]) -> Column:
 
 def validate_typed(requests: DataFrame, fields: Sequence[str], body: str = "body") -> DataFrame:
     """``valid`` and the list of ``violations`` of every stored request body."""
-    parsed = requests.withColumn("_v", parse(F.col(body)))
-    viol = typed_violations(F.col("_v"), fields)
-    return parsed.select("request_id", (F.size(viol) == 0).alias("valid"), viol.alias("violations"))
-
-
-def envelope_error(v: Column, cap: int) -> Column:
-    """Error of a batch envelope, or NULL when it holds 1 to ``cap`` instances."""
-    inst = F.variant_get(v, "$.instances", "variant")
-    n = F.json_array_length(F.to_json(inst))
-    return (
-        F.when(v.isNull() | (json_kind(v) != "object"), F.lit("not_object"))
-        .when(~F.array_contains(_keys(v), "instances"), F.lit("no_instances"))
-        .when(json_kind(inst) != "array", F.lit("not_list"))
+    parsed = requests.select("request_id", parse(F.col(body)).alias("_v"))
+    judged = describe(parsed, "_v", fields).select("request_id", typed_violations(fields).alias("violations"))
+    return judged.select("request_id", (F.size("violations") == 0).alias("valid"), "violations")
+
+
+def _envelope(parsed: DataFrame, cap: int) -> DataFrame:
+    """``parsed`` (with variant ``_v``) plus ``_kind``, ``_has_instances``, ``_items``
+    (the instances when they form an array) and ``_env`` (the envelope error, NULL
+    when the body holds 1 to ``cap`` instances)."""
+    v = F.col("_v")
+    step = parsed.select(
+        "*",
+        F.schema_of_variant(v).alias("_schema"),
+        F.array_contains(_keys(v), "instances").alias("_has_instances"),
+        _array(v, "$.instances").alias("_items"),
+    )
+    step = step.select("*", kind_of(v, F.col("_schema")).alias("_kind")).drop("_schema")
+    n = F.size("_items")
+    env = (
+        F.when(v.isNull() | (F.col("_kind") != "object"), F.lit("not_object"))
+        .when(~F.col("_has_instances"), F.lit("no_instances"))
+        .when(F.col("_items").isNull(), F.lit("not_list"))
         .when(n == 0, F.lit("empty"))
         .when(n > cap, F.lit("too_many"))
     )
+    return step.select("*", env.alias("_env"))
 
 
 def explode_instances(requests: DataFrame, cap: int = 1000, body: str = "body") -> DataFrame:
     """Each request read as a batch: one row per instance (index from 0, JSON text),
-    or one row with the envelope error."""
+    or one row with the envelope error.
+
+    Each body is parsed once; one generator emits either its instances or its error
+    row, so the table is read in a single pass.
+    """
     parsed = requests.select("request_id", parse(F.col(body)).alias("_v"))
-    err = envelope_error(F.col("_v"), cap)
-    with_err = parsed.withColumn("_err", err)
-    bad = with_err.where(F.col("_err").isNotNull()).select(
-        "request_id",
-        F.lit(None).cast("int").alias("instance_index"),
-        F.lit(None).cast("string").alias("instance"),
-        F.col("_err").alias("error"),
-    )
-    good = with_err.where(F.col("_err").isNull()).select(
-        "request_id",
-        F.posexplode(F.variant_get(F.col("_v"), "$.instances", "array<variant>")).alias("_i", "_inst"),
-    )
-    return bad.unionByName(
-        good.select(
-            "request_id",
-            F.col("_i").cast("int").alias("instance_index"),
-            F.to_json(F.col("_inst")).alias("instance"),
-            F.lit(None).cast("string").alias("error"),
+    env = _envelope(parsed, cap)
+    no_text = F.lit(None).cast("string")
+    rows = F.when(
+        F.col("_env").isNull(),
+        F.transform(
+            "_items",
+            lambda x, i: F.struct(i.cast("int").alias("instance_index"), F.to_json(x).alias("instance"), no_text.alias("error")),
+        ),
+    ).otherwise(
+        F.array(
+            F.struct(
+                F.lit(None).cast("int").alias("instance_index"), no_text.alias("instance"), F.col("_env").alias("error")
+            )
         )
     )
+    return env.select("request_id", F.inline(rows))
 
 
 def request_instances(requests: DataFrame, cap: int = 1000, body: str = "body") -> DataFrame:
@@ -206,33 +253,23 @@ def request_instances(requests: DataFrame, cap: int = 1000, body: str = "body")
     give one row with a NULL index); any other body is one instance with index 0.
 
     Columns: ``request_id``, ``instance_index``, ``_inst`` (variant) and ``envelope``
-    (the envelope error, if any).
+    (the envelope error, if any). Each body is parsed once and one generator emits
+    its rows.
     """
     parsed = requests.select("request_id", parse(F.col(body)).alias("_v"))
-    is_batch = (json_kind(F.col("_v")) == "object") & F.array_contains(_keys(F.col("_v")), "instances")
-    batch = parsed.where(is_batch).withColumn("_err", envelope_error(F.col("_v"), cap))
-    single = parsed.where(~is_batch | is_batch.isNull()).select(
-        "request_id",
-        F.lit(0).alias("instance_index"),
-        F.col("_v").alias("_inst"),
-        F.lit(None).cast("string").alias("envelope"),
-    )
-    env = batch.where(F.col("_err").isNotNull()).select(
-        "request_id",
-        F.lit(None).cast("int").alias("instance_index"),
-        F.lit(None).cast("variant").alias("_inst"),
-        F.col("_err").alias("envelope"),
-    )
-    items = batch.where(F.col("_err").isNull()).select(
-        "request_id",
-        F.posexplode(F.variant_get(F.col("_v"), "$.instances", "array<variant>")).alias("instance_index", "_inst"),
-    ).select(
-        "request_id",
-        F.col("instance_index").cast("int").alias("instance_index"),
-        "_inst",
-        F.lit(None).cast("string").alias("envelope"),
+    env = _envelope(parsed, cap)
+    is_batch = (F.col("_kind") == "object") & F.col("_has_instances")
+    no_error = F.lit(None).cast("string")
+
+    def row(index: Column, inst: Column, envelope: Column) -> Column:
+        return F.struct(index.cast("int").alias("instance_index"), inst.alias("_inst"), envelope.alias("envelope"))
+
+    rows = (
+        F.when(is_batch & F.col("_env").isNull(), F.transform("_items", lambda x, i: row(i, x, no_error)))
+        .when(is_batch, F.array(row(F.lit(None), F.lit(None).cast("variant"), F.col("_env"))))
+        .otherwise(F.array(row(F.lit(0), F.col("_v"), no_error)))
     )
-    return single.unionByName(env).unionByName(items)
+    return env.select("request_id", F.inline(rows))
 
 
 def score_instances(instances: DataFrame, model: RegisteredModel) -> DataFrame:
@@ -240,25 +277,30 @@ def score_instances(instances: DataFrame, model: RegisteredModel) -> DataFrame:
 
     ``score`` is ``1 / (1 + exp(-z))`` with booleans as 1 and 0 and extra keys
     ignored; ``prediction`` is diabetes from 0.5 up; score and confidence are rounded
-    to 4 decimals.
+    to 4 decimals. The error and the probability are computed once per instance and
+    the outputs read them as columns.
     """
     model.require_coefficients()
     feats = list(model.feature_names)
-    v = F.col("_inst")
-    err = F.coalesce(F.col("envelope"), strict_error(v, feats))
-    values = {f: _as_number(_field(v, f)) for f in feats}
+    described = describe(instances, "_inst", feats)
     z = F.lit(float(model.intercept))
-    for f, w in zip(feats, model.coefficients):
-        z = z + F.lit(float(w)) * values[f]
-    p = logistic(z)
-    ok = err.isNull()
-    return instances.select(
+    for i, w in enumerate(model.coefficients):
+        z = z + F.lit(float(w)) * F.col(f"_x{i}")
+    judged = described.select(
+        "request_id",
+        "instance_index",
+        F.coalesce(F.col("envelope"), strict_error(feats)).alias("error"),
+        logistic(z).alias("_p"),
+    )
+    ok = F.col("error").isNull()
+    p = F.col("_p")
+    return judged.select(
         "request_id",
         "instance_index",
         F.when(ok, F.round(p, 4)).alias("score"),
         F.when(ok, decision_label(p)).alias("prediction"),
         F.when(ok, confidence(p)).alias("confidence"),
-        err.alias("error"),
+        "error",
         F.lit(model.version_number).cast("bigint").alias("model_version"),
     )
 
@@ -283,34 +325,25 @@ def request_summary(scored: DataFrame) -> DataFrame:
 def read_records(requests: DataFrame, body: str = "body") -> DataFrame:
     """One record per JSON object of each body: an array gives one per element (none
     when empty), any other value one record with index 0, and text that does not
-    parse one row with ``parse_error`` true."""
+    parse one row with ``parse_error`` true. One generator emits each body's rows."""
     parsed = requests.select("request_id", parse(F.col(body)).alias("_v"))
-    kind = json_kind(F.col("_v"))
-    bad = parsed.where(F.col("_v").isNull()).select(
-        "request_id",
-        F.lit(None).cast("int").alias("record_index"),
-        F.lit(None).cast("string").alias("record"),
-        F.lit(True).alias("parse_error"),
-    )
-    single = parsed.where(F.col("_v").isNotNull() & (kind != "array")).select(
-        "request_id",
-        F.lit(0).alias("record_index"),
-        F.to_json(F.col("_v")).alias("record"),
-        F.lit(False).alias("parse_error"),
-    )
-    many = parsed.where(kind == "array").select(
-        "request_id", F.posexplode(F.variant_get(F.col("_v"), "$", "array<variant>")).alias("_i", "_e")
-    ).select(
-        "request_id",
-        F.col("_i").cast("int").alias("record_index"),
-        F.to_json(F.col("_e")).alias("record"),
-        F.lit(False).alias("parse_error"),
+    staged = parsed.select("request_id", "_v", _array(F.col("_v")).alias("_items"))
+
+    def row(index: Column, record: Column, failed: bool) -> Column:
+        return F.struct(
+            index.cast("int").alias("record_index"), record.alias("record"), F.lit(failed).alias("parse_error")
+        )
+
+    rows = (
+        F.when(F.col("_v").isNull(), F.array(row(F.lit(None), F.lit(None).cast("string"), True)))
+        .when(F.col("_items").isNotNull(), F.transform("_items", lambda x, i: row(i, F.to_json(x), False)))
+        .otherwise(F.array(row(F.lit(0), F.to_json(F.col("_v")), False)))
     )
-    return bad.unionByName(single).unionByName(many)
+    return staged.select("request_id", F.inline(rows))
 
 
 __all__ = [
-    "body_class",
+    "describe",
     "explode_instances",
     "parse",
     "read_records",
