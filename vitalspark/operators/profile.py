@@ -336,43 +336,55 @@ def box_outliers(
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every unordered pair, over rows where both are present.
 
-    One wide aggregate computes, for all pairs at once, the pair count, the
-    correlation and the pair-restricted variances; ``r`` is NULL for fewer than two
-    pairs or a column constant over them, and is clamped to [-1, 1].
+    Each row is unpivoted into one ``(pair, x, y)`` entry per column pair and one
+    grouped aggregate computes, per pair, the pair count, the correlation and the
+    pair-restricted variances. Partial aggregation runs before the shuffle, so only
+    one small buffer per pair and task crosses the network, and the generated code
+    stays the same size however many columns there are. ``r`` is NULL for fewer than
+    two pairs or a column constant over them, and is clamped to [-1, 1].
     """
-    clean = clean_nan(df.select(*[F.col(f"`{c}`") for c in columns]))
     pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1, len(columns))]
-    aggs = []
-    for k, (i, j) in enumerate(pairs):
-        x, y = _numeric(clean, columns[i]), _numeric(clean, columns[j])
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [
-            F.count_if(both).alias(f"_n{k}"),
-            F.corr(x, y).alias(f"_r{k}"),
-            F.var_samp(F.when(both, x)).alias(f"_vx{k}"),
-            F.var_samp(F.when(both, y)).alias(f"_vy{k}"),
-        ]
     if not pairs:
-        return df.sparkSession.createDataFrame([], "column_x string, column_y string, n_pairs bigint, r double")
-    one = clean.agg(*aggs)
-    per_pair = F.array(
-        *[
-            F.struct(
-                F.lit(columns[i]).alias("column_x"),
-                F.lit(columns[j]).alias("column_y"),
-                F.lit(i).alias("pos_x"),
-                F.lit(j).alias("pos_y"),
-                F.col(f"_n{k}").alias("n_pairs"),
-                F.when(
-                    (F.col(f"_n{k}") >= 2) & (F.col(f"_vx{k}") > 0) & (F.col(f"_vy{k}") > 0),
-                    F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"_r{k}"))),
-                ).alias("r"),
-            )
-            for k, (i, j) in enumerate(pairs)
-        ]
+        return df.sparkSession.createDataFrame(
+            [], "column_x string, column_y string, n_pairs bigint, r double, pos_x int, pos_y int"
+        )
+    clean = clean_nan(df.select(*[F.col(f"`{c}`") for c in columns]))
+    entries = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(k).alias("k"),
+                    _numeric(clean, columns[i]).cast("double").alias("x"),
+                    _numeric(clean, columns[j]).cast("double").alias("y"),
+                )
+                for k, (i, j) in enumerate(pairs)
+            ]
+        )
+    )
+    long = clean.select(entries.alias("e")).select("e.k", "e.x", "e.y")
+    x, y = F.col("x"), F.col("y")
+    both = x.isNotNull() & y.isNotNull()
+    stats = long.groupBy("k").agg(
+        F.count_if(both).alias("n_pairs"),
+        F.corr(x, y).alias("_r"),
+        F.var_samp(F.when(both, x)).alias("_vx"),
+        F.var_samp(F.when(both, y)).alias("_vy"),
+    )
+
+    def pick(values: list) -> Column:
+        return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("k") + 1)
+
+    r = F.when(
+        (F.col("n_pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r"))),
     )
-    return one.select(F.explode(per_pair).alias("p")).select(
-        "p.column_x", "p.column_y", "p.n_pairs", "p.r", "p.pos_x", "p.pos_y"
+    return stats.select(
+        pick([columns[i] for i, _ in pairs]).alias("column_x"),
+        pick([columns[j] for _, j in pairs]).alias("column_y"),
+        F.col("n_pairs").cast("bigint").alias("n_pairs"),
+        r.alias("r"),
+        pick([i for i, _ in pairs]).cast("int").alias("pos_x"),
+        pick([j for _, j in pairs]).cast("int").alias("pos_y"),
     )
 
 
