@@ -85,6 +85,10 @@ def box_stats_by_prediction(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Box-plot statistics listed by the profile, in order.
+BOX_ITEMS = ["q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"]
+
+
 def profile_table(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -147,7 +151,7 @@ def profile_table(
         )
     )
     box = prof.box_stats(df, cols)
-    bstats = ["q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"]
+    bstats = BOX_ITEMS
     parts.append(
         box.select(
             F.lit("box").alias("section"),
@@ -166,51 +170,61 @@ def profile_table(
         )
     )
     if label is not None:
-        bal = prof.class_balance(df, label)
-        parts.append(
-            bal.select(
-                F.lit("class_balance").alias("section"),
-                F.lit(label).alias("column"),
-                F.struct(F.col(label).cast("string").alias("item"), F.col("pct").alias("value")).alias("kv"),
-            )
-        )
-        by = prof.box_stats(df, cols, group=label)
-        parts.append(
-            by.select(
-                F.lit("box_by_label").alias("section"),
-                "column",
-                F.explode(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.concat(F.lit(f"{label}="), F.col(label).cast("string"), F.lit(f":{s}")).alias("item"),
-                                F.col(s).cast("double").alias("value"),
-                            )
-                            for s in ["n", *bstats]
-                        ]
-                    )
-                ).alias("kv"),
-            )
-        )
+        parts.append(_label_sections(df, cols, label))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("section", "column", F.col("kv.item").alias("item"), F.col("kv.value").alias("value"))
 
 
+def _label_sections(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
+    """The ``class_balance`` and ``box_by_label`` sections of a profile, with ``kv``."""
+    bstats = BOX_ITEMS
+    parts = []
+    bal = prof.class_balance(df, label)
+    parts.append(
+        bal.select(
+            F.lit("class_balance").alias("section"),
+            F.lit(label).alias("column"),
+            F.struct(F.col(label).cast("string").alias("item"), F.col("pct").alias("value")).alias("kv"),
+        )
+    )
+    by = prof.box_stats(df, cols, group=label)
+    parts.append(
+        by.select(
+            F.lit("box_by_label").alias("section"),
+            "column",
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.concat(F.lit(f"{label}="), F.col(label).cast("string"), F.lit(f":{s}")).alias("item"),
+                            F.col(s).cast("double").alias("value"),
+                        )
+                        for s in ["n", *bstats]
+                    ]
+                )
+            ).alias("kv"),
+        )
+    )
+    return parts[0].unionByName(parts[1])
+
+
 def profile_measurements(spark: SparkSession, root: str) -> DataFrame:
     """Full profile of the measurements, with the label views over the training set.
 
     The label comes from the outcomes: each outcome row is joined point in time with
     the patient's newest measurement, so the label views compare features by outcome.
     """
-    from vitalspark.plans.features import training_set
+    from vitalspark.plans.training import materialized_training_set
 
     base = profile_table(_measurements(spark, root), MEASUREMENT_FEATURES)
-    labelled = training_set(spark, root).drop("patient_id", "event_timestamp")
+    # The label views read the training set several times (box statistics take two
+    # passes), so the point-in-time join behind it runs once and is checkpointed.
+    labelled = materialized_training_set(spark, root).drop("patient_id", "event_timestamp")
     cols = [c for c in labelled.columns if c != "Outcome"]
-    label_views = profile_table(labelled, cols, label="Outcome").where(
-        F.col("section").isin("class_balance", "box_by_label")
+    label_views = _label_sections(labelled, cols, "Outcome").select(
+        "section", "column", F.col("kv.item").alias("item"), F.col("kv.value").alias("value")
     )
     return base.unionByName(label_views)
 
