@@ -26,6 +26,7 @@ def test_fingerprint_is_order_free_and_sees_changes(spark, odd):
 
 
 def test_fingerprint_value_rules(spark):
+    # Rows made up for the test.
     schema = "k long, x double"
     fp = lambda rows: fingerprint(spark.createDataFrame(rows, schema)).first().fingerprint
     assert fp([(1, float("nan"))]) == fp([(1, float("nan"))])

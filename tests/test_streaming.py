@@ -80,6 +80,7 @@ def test_push_stream_boundaries_restart_and_replay(spark, odd):
 
 
 def test_late_push_never_replaces_newer(spark):
+    # Pushed measurements made up for the test.
     rows = [
         (1, "2025-01-02 00:00:00", "2025-01-02 00:00:00", 100, 30.0, 0.5, 10, 20),
         (1, "2025-01-01 00:00:00", "2025-01-05 00:00:00", 50, None, 0.1, 1, 2),
@@ -137,7 +138,8 @@ def test_request_stream_copies_boundaries_and_new_model(spark, odd):
 
     _arrive(files[:2], incoming)
     run()
-    # A new model version is registered while the stream is stopped between runs.
+    # A new model version (made up for the test: a copy of the newest one under
+    # another number) is registered while the stream is stopped between runs.
     newest = (
         spark.read.parquet(f"{odd}/model_registry.parquet")
         .where("model_name = 'diabetes_classifier'")
