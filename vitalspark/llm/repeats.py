@@ -7,8 +7,9 @@ A window is a string of ``length`` bytes. The work goes in four steps:
 2. Only runs whose name occurs more than once can repeat. Their stretches of text are collected
    by name, equal stretches counting once, at their first place.
 3. The stretches of some names form shards. Each shard is sorted and transformed by itself; the
-   transforms are then merged by refining their interleaving one byte at a time. After
-   ``length`` steps the borders that are left enclose equal windows, and the first of each is new.
+   transforms are then merged by refining their interleaving a few bytes at a time. When all
+   ``length`` bytes are used, the borders that are left enclose equal windows, and the first of
+   each is new. A stretch that is alone under its name has only new windows.
 4. In every text, the bytes covered by windows of repeated runs go, except new ones.
 """
 
@@ -18,10 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import RollingHash, slices, text_bytes
+from vitalspark.llm.steps import written
 from vitalspark.session import job_folder
 
 LENGTH = 100
@@ -84,18 +87,34 @@ def sort_shard(text: np.ndarray, length: int) -> np.ndarray:
         order, known = np.argsort(rank, kind="stable"), 2 * known
 
 
-def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+def preceding(shards: list[np.ndarray]) -> tuple[int, list[np.ndarray]]:
+    """The few bytes before each place of the shards, as numbers in the order of the bytes.
+
+    Takes as many bytes (4, 2 or 1) as give numbers of 16 bits.
+    """
+    for size in (4, 2, 1):
+        joined = np.zeros(sum(len(s) for s in shards), np.uint32)
+        for i in range(size, 0, -1):
+            joined = (joined << np.uint32(8)) | np.concatenate([np.roll(s, i) for s in shards])
+        kinds, number = np.unique(joined, return_inverse=True)
+        if len(kinds) <= 1 << 16:
+            break
+    return size, np.split(number.astype(np.uint16), np.cumsum([len(s) for s in shards])[:-1])
+
+
+def merge_transforms(transforms: list[np.ndarray], steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave sorted shards: the shard of each merged rotation, and a number that rotations
-    share if their first ``length`` bytes are equal.
+    share if the bytes of all steps are equal.
 
-    Step h orders all rotations by h bytes. The byte before each gives the order by h + 1, as a
-    stable sort by that byte keeps the order of what follows.
+    A transform lists what precedes each rotation of a shard. Each step has all rotations in the
+    order of some first bytes. What precedes them gives the order by more, as a stable sort by it
+    keeps the order of what follows.
     """
     shard = np.repeat(np.arange(len(transforms), dtype=np.int16), [len(t) for t in transforms])
     group = np.zeros(len(shard), np.int32)
-    before = np.empty(len(shard), np.uint8)
+    before = np.empty(len(shard), np.uint16)
     fresh = np.empty(len(shard), bool)
-    for _ in range(length):
+    for _ in range(steps):
         for k, transform in enumerate(transforms):
             before[shard == k] = transform
         order = np.argsort(before, kind="stable")
@@ -116,9 +135,10 @@ def first_windows(stretches: list[bytes], docs: np.ndarray, firsts: np.ndarray,
     data = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8)
     part = begins // SHARD_BYTES
     cuts = [*begins[np.flatnonzero(np.diff(part, prepend=-1))], len(data)]
-    orders = [sort_shard(data[a:b], length) for a, b in zip(cuts, cuts[1:])]
-    transforms = [data[a:b][order - 1] for a, b, order in zip(cuts, cuts[1:], orders)]
-    shard, group = merge_transforms(transforms, length)
+    shards = [data[a:b] for a, b in zip(cuts, cuts[1:])]
+    orders = [sort_shard(s, length) for s in shards]
+    size, letters = preceding(shards)
+    shard, group = merge_transforms([s[order] for s, order in zip(letters, orders)], length // size)
     place = np.empty(len(data), np.int64)
     for k, order in enumerate(orders):
         place[shard == k] = order + cuts[k]
@@ -176,12 +196,9 @@ def find_new_windows(stretches: DataFrame, folder: str) -> DataFrame:
 
     Names with more text than one merge takes are split until their stretches are equal or few.
     """
-    spark = stretches.sparkSession
     width, ready = LENGTH - GRAM + 1, []
     while True:
-        path = f"{folder}/stretches-{width}"
-        earliest(stretches).write.parquet(path)
-        stretches = spark.read.parquet(path)
+        stretches = written(earliest(stretches), f"{folder}/stretches-{width}")
         large = (
             stretches.groupBy("name").agg(F.sum(F.octet_length("stretch")).alias("size"))
             .filter(F.col("size") > MERGE_BYTES // 4)
@@ -199,12 +216,17 @@ def find_new_windows(stretches: DataFrame, folder: str) -> DataFrame:
     merges = 1 + 2 * size // MERGE_BYTES
 
     def merge(group: pa.Table) -> pa.Table:
-        rows = group.column("stretch").to_pylist()
+        _, number, count = np.unique(group.column("name").to_numpy(), return_inverse=True, return_counts=True)
+        alone = count[number] == 1
         docs, firsts = (group.column(c).to_numpy() for c in ("doc", "first"))
-        found = first_windows(rows, docs, firsts, LENGTH)
+        lasts = firsts + pc.binary_length(group.column("stretch")).to_numpy() - LENGTH
+        found = np.stack([docs[alone], firsts[alone], lasts[alone]])
+        if not alone.all():
+            rows = group.column("stretch").filter(pa.array(~alone)).to_pylist()
+            found = np.concatenate([found, first_windows(rows, docs[~alone], firsts[~alone], LENGTH)], axis=1)
         return pa.table([pa.array(c) for c in found], ["doc", "first", "last"])
 
-    grouped = found.withColumn("merge", F.pmod("name", F.lit(merges))).select("merge", "stretch", "doc", "first")
+    grouped = found.withColumn("merge", F.pmod("name", F.lit(merges))).select("merge", "name", "stretch", "doc", "first")
     return grouped.groupBy("merge").applyInArrow(merge, "doc bigint, first bigint, last bigint")
 
 
@@ -232,7 +254,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     (array of maximal runs with ``start`` and ``end``). Null counts as empty; texts shorter than
     ``LENGTH`` stay whole. Keys are distinct integers.
     """
-    spark, folder = df.sparkSession, job_folder(df.sparkSession, "repeats")
+    folder = job_folder(df.sparkSession, "repeats")
     texts = df.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
 
     def name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,10 +265,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     runs = texts.mapInArrow(name_runs, "doc bigint, name bigint, run bigint")
     repeated = runs.groupBy("name").count().filter("count > 1").select("name")
-    runs.join(repeated, "name", "left_semi").groupBy("doc").agg(
-        F.collect_list("run").alias("runs"), F.collect_list("name").alias("names")
-    ).write.parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
+    by_text = runs.join(repeated, "name", "left_semi").groupBy("doc")
+    runs = written(by_text.agg(F.collect_list("run").alias("runs"), F.collect_list("name").alias("names")), f"{folder}/runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -265,8 +285,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     stretches = texts.join(runs, "doc").select("doc", "text", "runs", "names").mapInArrow(
         cut, "name bigint, stretch binary, at int, doc bigint, first bigint"
     )
-    find_new_windows(stretches, folder).write.parquet(f"{folder}/new")
-    new = spark.read.parquet(f"{folder}/new").groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("new"))
+    new = written(find_new_windows(stretches, folder), f"{folder}/new").groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("new"))
     marks = runs.select("doc", "runs").join(new, "doc", "left")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
