@@ -121,7 +121,7 @@ def test_batch_predict(spark, sf001):
         ).fetchall()
     ]
     assert sorted(r.patient_id for r in rows) == sorted(want)
-    csv = spark.read.option("header", True).csv(f"{folder}/batches/20260102_030405/csv")
+    csv = spark.read.option("header", True).csv(f"{folder}/batches/20260102_030405/*/csv")
     assert csv.count() == len(rows)
 
 

@@ -219,8 +219,8 @@ def drift_report(
     tot = Window.partitionBy("feature")
     shares = counts.select(
         "feature",
-        F.greatest(F.col("n_ref") / F.sum("n_ref").over(tot), F.lit(1e-6)).alias("t"),
-        F.greatest(F.col("n_rec") / F.sum("n_rec").over(tot), F.lit(1e-6)).alias("r"),
+        F.greatest(F.try_divide("n_ref", F.sum("n_ref").over(tot)), F.lit(1e-6)).alias("t"),
+        F.greatest(F.try_divide("n_rec", F.sum("n_rec").over(tot)), F.lit(1e-6)).alias("r"),
     )
     psi = shares.groupBy("feature").agg(F.sum((F.col("r") - F.col("t")) * F.log(F.col("r") / F.col("t"))).alias("psi"))
     rec_aggs = []

@@ -137,7 +137,7 @@ def numeric_summary(
         "s.q75",
         "s.max",
         (F.col("_rows") - F.col("s.count")).alias("n_missing"),
-        (F.lit(100.0) * (F.col("_rows") - F.col("s.count")) / F.col("_rows")).alias("pct_missing"),
+        F.try_divide(F.lit(100.0) * (F.col("_rows") - F.col("s.count")), F.col("_rows")).alias("pct_missing"),
     )
 
 

@@ -81,7 +81,6 @@ def check_pinned(registry: DataFrame, pinned: str) -> None:
         .agg(F.max((version_number(F.col("version")) == F.lit(want)).cast("int")).alias("has"))
         .where(F.coalesce(F.col("has"), F.lit(0)) == 0)
         .select("model_name")
-        .limit(20)
         .collect()
     )
     if missing:

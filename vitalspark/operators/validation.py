@@ -25,9 +25,29 @@ def _path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
+#: Follows a body while it is parsed, so that text after its first value is noticed.
+_END = "end of body 7d1f4c52"
+
+
 def parse(body: Column) -> Column:
-    """Parse JSON text into a variant; text that does not parse gives NULL."""
-    return F.try_parse_json(body)
+    """Parse JSON text into a variant; text that is not exactly one value gives NULL.
+
+    The parser stops after the first value, so the body is read as the first element of
+    an array that must hold nothing else but the end mark.
+    """
+    read = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    whole = F.transform(
+        F.array(read),
+        lambda v: F.when((F.size(v) == 2) & (F.try_variant_get(F.get(v, F.lit(1)), "$", "string") == _END), F.get(v, F.lit(0))),
+    )
+    return F.get(whole, F.lit(0))
+
+
+def parsed_bodies(requests: DataFrame, body: str) -> DataFrame:
+    """``request_id`` and the parsed body ``_v``. Of a repeated key the last value counts,
+    which the session is set to allow."""
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return requests.select("request_id", parse(F.col(body)).alias("_v"))
 
 
 def kind_of(v: Column, schema: Column) -> Column:
@@ -162,7 +182,7 @@ def extra_keys(features: Sequence[str]) -> Column:
 
 def validate_strict(requests: DataFrame, features: Sequence[str], body: str = "body") -> DataFrame:
     """``valid``, ``error`` and ``extra_keys`` of every stored request body."""
-    parsed = requests.select("request_id", parse(F.col(body)).alias("_v"))
+    parsed = parsed_bodies(requests, body)
     described = describe(parsed, "_v", features)
     judged = described.select("request_id", strict_error(features).alias("error"), extra_keys(features).alias("extra_keys"))
     return judged.select("request_id", F.col("error").isNull().alias("valid"), "error", "extra_keys")
@@ -194,7 +214,7 @@ def typed_violations(fields: Sequence[str]) -> Column:
 
 def validate_typed(requests: DataFrame, fields: Sequence[str], body: str = "body") -> DataFrame:
     """``valid`` and the list of ``violations`` of every stored request body."""
-    parsed = requests.select("request_id", parse(F.col(body)).alias("_v"))
+    parsed = parsed_bodies(requests, body)
     judged = describe(parsed, "_v", fields).select("request_id", typed_violations(fields).alias("violations"))
     return judged.select("request_id", (F.size("violations") == 0).alias("valid"), "violations")
 
@@ -229,7 +249,7 @@ def explode_instances(requests: DataFrame, cap: int = 1000, body: str = "body")
     Each body is parsed once; one generator emits either its instances or its error
     row, so the table is read in a single pass.
     """
-    parsed = requests.select("request_id", parse(F.col(body)).alias("_v"))
+    parsed = parsed_bodies(requests, body)
     env = _envelope(parsed, cap)
     no_text = F.lit(None).cast("string")
     rows = F.when(
@@ -256,7 +276,7 @@ def request_instances(requests: DataFrame, cap: int = 1000, body: str = "body")
     (the envelope error, if any). Each body is parsed once and one generator emits
     its rows.
     """
-    parsed = requests.select("request_id", parse(F.col(body)).alias("_v"))
+    parsed = parsed_bodies(requests, body)
     env = _envelope(parsed, cap)
     is_batch = (F.col("_kind") == "object") & F.col("_has_instances")
     no_error = F.lit(None).cast("string")
@@ -326,7 +346,7 @@ def read_records(requests: DataFrame, body: str = "body") -> DataFrame:
     """One record per JSON object of each body: an array gives one per element (none
     when empty), any other value one record with index 0, and text that does not
     parse one row with ``parse_error`` true. One generator emits each body's rows."""
-    parsed = requests.select("request_id", parse(F.col(body)).alias("_v"))
+    parsed = parsed_bodies(requests, body)
     staged = parsed.select("request_id", "_v", _array(F.col("_v")).alias("_items"))
 
     def row(index: Column, record: Column, failed: bool) -> Column:

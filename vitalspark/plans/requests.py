@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def score_request_instances(
 ) -> DataFrame:
     """Score valid instances, list invalid ones; write both sinks and read them back."""
     scored = score_requests(_requests(spark, root), read_table(spark, root, "model_registry"), version, cap)
-    folder = store or job_folder(spark, "request_scores")
+    folder = f"{store}/{uuid.uuid4().hex}" if store else job_folder(spark, "request_scores")
     write_scored(scored, folder)
     return read_scored(spark, folder)
 

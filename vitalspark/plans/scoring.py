@@ -4,6 +4,7 @@ prediction with its history."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions.columns import all_present, typed_lit
 from vitalspark.operators import model as mdl
 from vitalspark.operators import registry as reg
+from vitalspark.operators.latest import latest_in_range, rows_in_time_range
 from vitalspark.operators.materialize import LatestValueStore
 from vitalspark.operators.monitoring import history_stats
 from vitalspark.session import job_folder, read_table
@@ -144,9 +146,10 @@ def batch_predict(
         first_window=TWO_DAYS,
     )
     latest.materialize(meas, end)
-    table = latest.read().where(
-        (F.col("event_timestamp") >= typed_lit(end - TWO_DAYS)) & (F.col("event_timestamp") <= typed_lit(end))
-    )
+    if latest.last_end() > end:  # the table has moved on: take the values as they stood
+        table = latest_in_range(meas, ["patient_id"], "event_timestamp", ["created"], end - TWO_DAYS, end)
+    else:
+        table = rows_in_time_range(latest.read(), "event_timestamp", end - TWO_DAYS, end)
     chosen = table.where(all_present(table, feats)).orderBy(F.col("patient_id").desc()).limit(n)
     if not chosen.take(1):
         raise LookupError("no patient has complete latest values for the model's features")
@@ -164,7 +167,7 @@ def batch_predict(
         F.lit(bid).alias("batch_id"),
         typed_lit(clock).alias("prediction_timestamp"),
     )
-    batch_path = f"{folder}/batches/{bid}"
+    batch_path = f"{folder}/batches/{bid}/{uuid.uuid4().hex}"
     batch.write.mode("errorifexists").parquet(f"{batch_path}/parquet")
     stored = spark.read.parquet(f"{batch_path}/parquet")
     stored.write.mode("errorifexists").option("header", True).csv(f"{batch_path}/csv")

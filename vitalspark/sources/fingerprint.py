@@ -20,6 +20,10 @@ def _canonical(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         c = F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c + F.lit(0.0))
+    elif isinstance(dtype, T.TimestampType):
+        c = F.unix_micros(c)
+    elif isinstance(dtype, T.TimestampNTZType):
+        c = c.cast("string")  # JSON would keep milliseconds only
     return c
 
 
