@@ -8,10 +8,11 @@ one bin each, so every bin fills. Two sketches agree in a bin as often as the se
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import RollingHash, mix, slices, text_bytes, word_spans
@@ -21,10 +22,9 @@ from vitalspark.session import job_folder
 #: Bands of equal bins that make two texts candidates. At a similarity of 0.8 one pair in
 #: 150,000 shares no band.
 BANDS, ROWS = 30, 5
-BINS = BANDS * ROWS
-#: Bits of a sketch, one per bin, that may differ before a candidate is dropped unread: at a
-#: similarity of 0.8, 15 of 150 differ on average and more than 37 in one case of 10^7.
-MOST_DIFFERENT = 37
+#: Bins of a sketch. The first ones make the bands; all of them estimate similarities, for which
+#: a few bits of each are kept.
+BINS, BITS = 512, 4
 SKETCH = (
     "doc bigint, n_shingles bigint, set_low bigint, set_high bigint, bands array<bigint>, bits array<bigint>"
 )
@@ -44,18 +44,26 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[
 
 
 def sketch(shingles: np.ndarray, bins: int = BINS) -> np.ndarray:
-    """Value of every bin for a set with at least one shingle."""
+    """Value of every bin for a set with at least one shingle.
+
+    A value begins with its round, so several rounds can be thrown at once.
+    """
     empty = np.uint64(0xFFFFFFFFFFFFFFFF)
     values = np.full(bins, empty)
-    for turn in range(2 * bins):
-        hashed = mix(shingles + np.uint64(0x9E3779B97F4A7C15) * np.uint64(turn + 1))
-        value = (np.uint64(turn) << np.uint64(54)) | (hashed >> np.uint64(10))
-        if turn < bins:
-            np.minimum.at(values, (hashed % np.uint64(bins)).astype(np.intp), value)
-        else:
-            values[turn - bins] = min(values[turn - bins], value.min())
-        if values.max() != empty:
-            return values
+
+    def throw(rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rounds = rounds.astype(np.uint64)[:, None]
+        hashed = mix(shingles + np.uint64(0x9E3779B97F4A7C15) * (rounds + np.uint64(1)))
+        return hashed % np.uint64(bins), (rounds << np.uint64(54)) | (hashed >> np.uint64(10))
+
+    done, step = 0, 1 + 8 * bins // len(shingles)
+    while done < bins and values.max() == empty:
+        places, thrown = throw(np.arange(done, min(done + step, bins)))
+        np.minimum.at(values, places.astype(np.intp).ravel(), thrown.ravel())
+        done += step
+    left = np.flatnonzero(values == empty)
+    if len(left):
+        values[left] = throw(bins + left)[1].min(1)
     return values
 
 
@@ -72,11 +80,10 @@ def sketch_texts(texts: DataFrame, words: int) -> DataFrame:
                     continue
                 values = sketch(shingles)
                 bands = band
-                for row in values.reshape(BANDS, ROWS).T:
+                for row in values[: BANDS * ROWS].reshape(BANDS, ROWS).T:
                     bands = mix(bands + row)
-                bits = np.zeros(-(-BINS // 64) * 8, np.uint8)
-                packed = np.packbits((mix(values) & np.uint64(1)).astype(np.uint8))
-                bits[: len(packed)] = packed
+                planes = (mix(values) >> np.arange(BITS, dtype=np.uint64)[:, None]) & np.uint64(1)
+                bits = np.packbits(planes.astype(np.uint8))
                 same = shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)
                 rows.append((len(shingles), *(int(s.view(np.int64)) for s in same), bands.view(np.int64), bits.view(np.int64)))
             size, low, high, bands, bits = zip(*rows, strict=True)
@@ -89,16 +96,33 @@ def sketch_texts(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, SKETCH)
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    asked = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+def alike(x: str, y: str, percent: int) -> Column:
+    """Whether the bits of two sketches leave a similarity of ``percent`` possible.
+
+    Bins of such a pair differ at most as often as its sets do. The limit lies 5.3 standard
+    deviations above that, which one pair in ten million exceeds.
+    """
+    words, share = BINS // 64, (1 - percent / 100) * (1 - 0.5**BITS)
+    differ = F.lit(0)
+    for i in range(words):
+        planes = (F.get(x, F.lit(i + p * words)).bitwiseXOR(F.get(y, F.lit(i + p * words))) for p in range(BITS))
+        differ += F.bit_count(reduce(Column.bitwiseOR, planes))
+    return differ <= int(BINS * share + 5.3 * (BINS * share * (1 - share)) ** 0.5)
+
+
+def full_sets(texts: DataFrame, words: int) -> DataFrame:
+    """All hashed shingles of each text: ``doc``, ``shingles``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = [s.view(np.int64) for s in shingle_sets(*text_bytes(batch.column("text")), words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(sets, pa.list_(pa.int64()))], ["doc", "shingles"])
 
-    sets = texts.join(asked, "doc", "left_semi").mapInArrow(run, "doc bigint, shingles array<bigint>")
+    return texts.mapInArrow(run, "doc bigint, shingles array<bigint>")
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     compared = both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
@@ -116,7 +140,8 @@ def group_near_duplicates(
     integers.
 
     Texts of equal sets count once. Each other one is compared with the first of every band it
-    is in; where a band still holds several groups, texts of different groups are compared too.
+    is in; where a band still holds several groups, texts of different groups are compared too, each pair
+    in the first band that it shares.
     """
     spark, folder = df.sparkSession, job_folder(df.sparkSession, "near_duplicates")
     texts = df.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
@@ -131,15 +156,17 @@ def group_near_duplicates(
     entries.join(shared.select("band", "leader"), "band").write.parquet(f"{folder}/bands")
     bands = spark.read.parquet(f"{folder}/bands")
 
+    full_sets(texts.join(bands.select("doc").distinct(), "doc", "left_semi"), words).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+
     bits = sketches.select("doc", "bits")
-    differ = sum((F.bit_count(F.get("x", F.lit(i)).bitwiseXOR(F.get("y", F.lit(i)))) for i in range(-(-BINS // 64))), F.lit(0))
     near = (
         bands.filter("leader <> doc").select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
-        .join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").filter(differ <= MOST_DIFFERENT).select("a", "b")
+        .join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b").filter(alike("x", "y", percent)).select("a", "b")
     )
     near.write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    confirm(near, texts, words, percent).write.parquet(f"{folder}/links")
+    confirm(near, sets, percent).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     groups = connected(links, f"{folder}/first")
 
@@ -147,18 +174,19 @@ def group_near_duplicates(
         "band", "doc", F.coalesce("component", "doc").alias("component")
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    open_bands = placed.join(mixed.select("band"), "band", "left_semi").join(bits, "doc")
+    open_bands = placed.join(mixed.select("band"), "band", "left_semi").join(sketches.select("doc", "bits", "bands"), "doc")
     open_bands.write.parquet(f"{folder}/open")
     open_bands = spark.read.parquet(f"{folder}/open")
-    others = open_bands.toDF("b", "band", "other", "y")
+    others = open_bands.toDF("b", "band", "other", "y", "bands_b")
+    first_shared = F.get(F.array_intersect("bands_a", "bands_b"), F.lit(0)) == F.col("band")
     across = (
-        open_bands.toDF("a", "band", "component", "x").join(others, "band")
-        .filter((F.col("component") < F.col("other")) & (differ <= MOST_DIFFERENT))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        open_bands.toDF("a", "band", "component", "x", "bands_a").join(others, "band")
+        .filter((F.col("component") < F.col("other")) & alike("x", "y", percent) & first_shared)
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .join(near, ["a", "b"], "left_anti")
     )
     across.write.parquet(f"{folder}/across")
-    confirm(spark.read.parquet(f"{folder}/across"), texts, words, percent).write.parquet(f"{folder}/more")
+    confirm(spark.read.parquet(f"{folder}/across"), sets, percent).write.parquet(f"{folder}/more")
     groups = connected(links.unionByName(spark.read.parquet(f"{folder}/more")), f"{folder}/second")
 
     placed = sketches.select("doc", *same).join(first, same, "left").select("doc", "n_shingles", F.coalesce("first", "doc").alias("id"))
