@@ -11,7 +11,7 @@ from vitalspark.plans import requests
 
 # Request bodies made up for the test, one per rule of the checks.
 BODIES = [
-    '{"Glucose": 148, "BMI": 33.6, "DiabetesPedigreeFunction": 0.627, "Insulin": 0, "SkinThickness": 35}',
+    '{"Glucose": 111, "BMI": 27.4, "DiabetesPedigreeFunction": 0.41, "Insulin": 62, "SkinThickness": 19}',
     "{}",
     "null",
     "[1, 2, 3]",

@@ -5,6 +5,7 @@ import datetime as dt
 from vitalspark.operators import validation
 from vitalspark.plans import scoring, training
 from vitalspark.sources.fingerprint import fingerprint
+from vitalspark.streaming.requests import score_request_stream
 
 
 def test_bodies_are_exactly_one_json_value(spark):
@@ -15,6 +16,13 @@ def test_bodies_are_exactly_one_json_value(spark):
     assert got == {"a": "empty", "b": "empty", "c": None, "d": None, "e": "empty", "f": "empty", "g": "empty"}
 
 
+def test_numbers_of_any_length_are_valid(spark):
+    # request bodies made up for the test
+    numbers = ["9" * 1200, "-" + "9" * 1200, "0." + "3" * 1200, "7" * 1200 + "." + "7" * 1200]
+    requests = spark.createDataFrame([(str(i), f'{{"A": {n}}}') for i, n in enumerate(numbers)], "request_id string, body string")
+    assert [r.error for r in validation.validate_strict(requests, ["A"]).collect()] == [None] * len(numbers)
+
+
 def test_fingerprint_sees_microseconds(spark):
     at = dt.datetime(2026, 1, 1, 0, 0, 0, 5)
     prints = {
@@ -38,3 +46,16 @@ def test_batch_again_and_for_an_earlier_end(spark, sf001, tmp_path):
         scoring.batch_predict(spark, sf001, batch_id="y", store=folder)
     late = scoring.batch_predict(spark, sf001, end=end, batch_id="z", store=folder).select("patient_id").collect()
     assert sorted(late) == sorted(fresh)
+
+
+def test_new_versions_score_batches_and_requests(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    known = training.training_runs_history(spark, sf001, folder).collect()
+    first, second = (scoring.retrain_and_predict(spark, sf001, store=folder).collect() for _ in range(2))
+    newest = second[0].model_version
+    assert {r.model_version for r in first} == {newest - 1}
+    history = training.training_runs_history(spark, sf001, folder).collect()
+    assert [r.version for r in history[:2]] == [str(newest), str(newest - 1)]
+    assert history[2:] == known
+    scored = score_request_stream(spark, sf001, models=folder).where("error is null")
+    assert [r.model_version for r in scored.select("model_version").distinct().collect()] == [newest]

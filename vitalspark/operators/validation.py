@@ -27,15 +27,20 @@ def _path(key: str) -> str:
 
 #: Follows a body while it is parsed, so that text after its first value is noticed.
 _END = "end of body 7d1f4c52"
+#: 400 digits are beyond any double, and beyond its precision after a point. An exponent
+#: could bring the value back into range, so numbers with one stay as they are.
+_LONG_DIGITS = r"([0-9]{400})[0-9]++(?!(?:[.][0-9]*+)?[eE])"
 
 
 def parse(body: Column) -> Column:
     """Parse JSON text into a variant; text that is not exactly one value gives NULL.
 
     The parser stops after the first value, so the body is read as the first element of
-    an array that must hold nothing else but the end mark.
+    an array that must hold nothing else but the end mark. It also refuses numbers of more
+    than 1,000 digits, so longer runs of digits are cut where that leaves the value as a double.
     """
-    read = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    short = F.regexp_replace(body, _LONG_DIGITS, "$1")
+    read = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), short, F.lit(f',"{_END}"]'))), "$", "array<variant>")
     whole = F.transform(
         F.array(read),
         lambda v: F.when((F.size(v) == 2) & (F.try_variant_get(F.get(v, F.lit(1)), "$", "string") == _END), F.get(v, F.lit(0))),

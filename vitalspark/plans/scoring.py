@@ -16,6 +16,7 @@ from vitalspark.operators import registry as reg
 from vitalspark.operators.latest import latest_in_range, rows_in_time_range
 from vitalspark.operators.materialize import LatestValueStore
 from vitalspark.operators.monitoring import history_stats
+from vitalspark.plans.training import FIT_FEATURES, record_training_run, registered_models
 from vitalspark.session import job_folder, read_table
 from vitalspark.sources.store import PartitionedHistory
 
@@ -113,6 +114,7 @@ def batch_predict(
     store: str | None = None,
     latest_store: str | None = None,
     history_store: str | None = None,
+    models: str | None = None,
 ) -> DataFrame:
     """The daily batch scoring job.
 
@@ -127,13 +129,13 @@ def batch_predict(
 
     Returns the scored batch. ``store`` holds the batch files; ``latest_store`` and
     ``history_store`` name an existing latest-value table and history to continue.
+    ``models`` is the store of training jobs whose recorded versions may be used too.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     folder = store or job_folder(spark, "batch_predict")
     meas = read_table(spark, root, "measurements")
-    registry = read_table(spark, root, "model_registry")
-    model = reg.resolve_model(registry, MODEL_NAME, version)
+    model = reg.resolve_model(registered_models(spark, root, models), MODEL_NAME, version)
     model.require_coefficients()
     feats = list(model.feature_names)
 
@@ -179,3 +181,18 @@ def batch_predict(
     report = history_stats(history.read()).collect()[0].asDict()
     spark.createDataFrame([report]).coalesce(1).write.mode("errorifexists").json(f"{batch_path}/history_report")
     return stored
+
+
+def retrain_and_predict(
+    spark: SparkSession, root: str, end: dt.datetime = dt.datetime(2026, 1, 1), n: int = 50, store: str | None = None
+) -> DataFrame:
+    """One production cycle: train, record the next model version, score the daily batch with it.
+
+    ``store`` keeps models, latest values and history, so that the next cycle goes on from there.
+    """
+    folder = store or job_folder(spark, "cycle")
+    version = record_training_run(spark, root, folder).first()["version"]
+    batch = batch_predict(spark, root, end, n, version, store=folder, models=folder)
+    return batch.select(
+        "patient_id", *FIT_FEATURES, "prediction", "probability_class_0", "probability_class_1", "model_version"
+    )

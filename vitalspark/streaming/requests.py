@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark.operators import validation as val
+from vitalspark.operators.model import ModelRegistry
 from vitalspark.operators.registry import resolve_model
 from vitalspark.session import job_folder, read_table
 from vitalspark.streaming.sinks import parquet_stream, read_micro_batches, write_micro_batch
@@ -30,23 +31,28 @@ MODEL_NAME = "diabetes_classifier"
 
 @dataclass(frozen=True)
 class RequestSinks:
-    """Folders of the scored and rejected sinks and the stream's checkpoint."""
+    """Folders of the scored and rejected sinks and the stream's checkpoint, the registry
+    table, and the store of training jobs (if any) whose versions are used too."""
 
     scored: str
     rejected: str
     checkpoint: str
     registry: str
     cap: int = 1000
+    models: str | None = None
 
     @classmethod
-    def under(cls, folder: str, registry: str, cap: int = 1000) -> RequestSinks:
+    def under(cls, folder: str, registry: str, cap: int = 1000, models: str | None = None) -> RequestSinks:
         folder = folder.rstrip("/")
-        return cls(f"{folder}/scored", f"{folder}/rejected", f"{folder}/_checkpoint", registry, cap)
+        return cls(f"{folder}/scored", f"{folder}/rejected", f"{folder}/_checkpoint", registry, cap, models)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Score one micro-batch with the newest model and route rows to the sinks."""
         spark = batch.sparkSession
-        model = resolve_model(spark.read.parquet(self.registry), MODEL_NAME)
+        registry = spark.read.parquet(self.registry)
+        if self.models:
+            registry = ModelRegistry(spark, f"{self.models}/registry", registry).table()
+        model = resolve_model(registry, MODEL_NAME)
         scored = val.score_instances(val.request_instances(batch, self.cap), model)
         rows = scored.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -98,23 +104,26 @@ def run_request_stream(
     folder: str | None = None,
     files_per_trigger: int | None = None,
     cap: int = 1000,
+    models: str | None = None,
 ) -> RequestSinks:
     """Run the request stream over ``{root}/score_requests`` until it has caught up."""
     root = root.rstrip("/")
     sinks = RequestSinks.under(
-        folder or job_folder(spark, "request_stream"), f"{root}/model_registry.parquet", cap
+        folder or job_folder(spark, "request_stream"), f"{root}/model_registry.parquet", cap, models
     )
     query = start_request_stream(parquet_stream(spark, f"{root}/score_requests.parquet", files_per_trigger), sinks)
     query.awaitTermination()
     return sinks
 
 
-def score_request_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def score_request_stream(
+    spark: SparkSession, root: str, folder: str | None = None, models: str | None = None
+) -> DataFrame:
     """Both sinks of the request stream after every stored request has arrived."""
     requests = read_table(spark, root, "score_requests")
     registry = read_table(spark, root, "model_registry")
     schema = val.score_instances(
         val.request_instances(requests), resolve_model(registry, MODEL_NAME)
     ).schema
-    sinks = run_request_stream(spark, root, folder)
+    sinks = run_request_stream(spark, root, folder, models=models)
     return sinks.read(spark, schema)
