@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from vitalspark.llm import near_duplicates
 from vitalspark.llm.near_duplicates import group_near_duplicates, sketch
 
 
@@ -74,3 +75,17 @@ def test_sketches_agree_as_often_as_sets_are_similar():
         agree.append((a == b).mean())
     assert abs(np.mean(agree) - 100 / 120) < 0.02
     assert (sketch(items[:1]) != np.uint64(2**64 - 1)).all()
+
+
+def test_texts_that_only_meet_beside_the_first_of_their_band(spark, monkeypatch):
+    """One bin a band makes unlike texts meet, so many links are found after the first groups."""
+    monkeypatch.setattr(near_duplicates, "BANDS", 60)
+    monkeypatch.setattr(near_duplicates, "ROWS", 1)
+    rng = random.Random(9)
+    common, texts = [f"c{i}" for i in range(60)], {}
+    for doc in range(40):
+        if doc % 2 == 0:
+            own = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        texts[doc] = " ".join(common + own + [f"end{doc}"])
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got == brute(texts, 5)

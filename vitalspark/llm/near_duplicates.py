@@ -168,7 +168,8 @@ def group_near_duplicates(
     near = spark.read.parquet(f"{folder}/near")
     confirm(near, sets, percent).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    groups = connected(links, f"{folder}/first")
+    connected(links, f"{folder}/first").write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
 
     placed = bands.join(groups.withColumnRenamed("id", "doc"), "doc", "left").select(
         "band", "doc", F.coalesce("component", "doc").alias("component")
@@ -187,10 +188,14 @@ def group_near_duplicates(
     )
     across.write.parquet(f"{folder}/across")
     confirm(spark.read.parquet(f"{folder}/across"), sets, percent).write.parquet(f"{folder}/more")
-    groups = connected(links.unionByName(spark.read.parquet(f"{folder}/more")), f"{folder}/second")
+    more = spark.read.parquet(f"{folder}/more")
+    for end in ("a", "b"):
+        more = more.join(groups.toDF(end, "component"), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    merged = connected(more, f"{folder}/second").toDF("component", "merged")
 
     placed = sketches.select("doc", *same).join(first, same, "left").select("doc", "n_shingles", F.coalesce("first", "doc").alias("id"))
-    return placed.join(groups, "id", "left").select(
-        F.col("doc").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("component", "id") == F.col("doc")).alias("kept"),
+    linked = placed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    component = F.coalesce("merged", "component")
+    return linked.join(merged, "component", "left").select(
+        F.col("doc").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("doc")).alias("kept")
     )
