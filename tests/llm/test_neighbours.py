@@ -37,6 +37,14 @@ def test_recall_and_distances(spark):
     assert hits >= 0.9 * 2000
 
 
+def test_recall_without_clusters(spark):
+    rng = np.random.default_rng(8)
+    rows = {i: v.tolist() for i, v in enumerate(rng.normal(size=(10_000, 64)).astype(np.float32))}
+    got = search(spark, rows)
+    hits = sum(len({i for i, _ in found} & {i for i, _ in exact(rows, query)}) for query, found in got.items())
+    assert len(got) == 500 and hits >= 0.9 * 5000
+
+
 def test_few_rows_ties_and_odd_vectors(spark):
     rows = {i: [1.0, 2.0] for i in range(0, 60)} | {100: [5.0, 5.0]}
     odd = [(200, None, 1), (220, [0.0, 0.0], 1), (240, [1.0, None], 1), (260, [float("nan"), 1.0], 1), (280, [float("inf"), 1.0], 1), (300, [1.0], 1), (320, [], 1)]

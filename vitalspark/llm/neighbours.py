@@ -3,6 +3,10 @@
 Vectors are rotated at random, so that the first dimensions of a difference estimate its whole
 length. Each probed list is scanned in blocks of dimensions, and a candidate is abandoned once a
 test on its partial distance rules out that it is among the nearest.
+
+How many lists a query must probe depends on how far the vectors cluster, and on their number. It is
+measured on each table: some queries are compared with all vectors, which shows how many lists hold
+their true neighbours.
 """
 
 from __future__ import annotations
@@ -11,14 +15,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 #: Vectors, by hashed id, on which the list centres are fitted.
 SAMPLE = 20_000
-#: Lists that a query probes, nearest centre first.
-PROBES = 24
+#: Queries, by hashed id, whose true neighbours are searched among all vectors, and the share of
+#: these neighbours that must lie in the probed lists.
+TRIALS, SHARE = 200, 0.95
 #: Vectors and queries of one list that one task compares.
 PART = 4096
 #: Dimensions read between two tests, and how many standard errors a test allows.
@@ -68,6 +74,39 @@ def scan(query: np.ndarray, rotated: np.ndarray, limit: int) -> np.ndarray:
     return alive
 
 
+def lists_to_probe(base: DataFrame, asked: DataFrame, index: Broadcast, limit: int) -> int:
+    """Lists, nearest centre first, that hold ``SHARE`` of the true neighbours of ``TRIALS`` queries."""
+    trials = asked.orderBy(F.xxhash64("id")).limit(TRIALS).collect()
+    if not trials:
+        return 1
+    turn, centres = index.value
+    own, points = np.array([r.id for r in trials]), np.array([r.v for r in trials]) @ turn
+    places = distances(points, centres).argsort(axis=1).argsort(axis=1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn, centres = index.value
+        far, place = np.full((len(own), limit), np.inf), np.zeros((len(own), limit), dtype=np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), PART):
+                part = batch.slice(start, PART)
+                rows = part.column("v").flatten().to_numpy().reshape(-1, len(turn)) @ turn
+                apart = distances(points, rows)
+                apart[own[:, None] == part.column("id").to_numpy(zero_copy_only=False)] = np.inf
+                far = np.hstack([far, apart])
+                place = np.hstack([place, places[:, distances(rows, centres).argmin(1)]])
+                best = np.argpartition(far, limit - 1, axis=1)[:, :limit]
+                far, place = (np.take_along_axis(x, best, axis=1) for x in (far, place))
+        trial, held = np.repeat(np.arange(len(own)), limit), np.isfinite(far).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(x[held]) for x in (trial, far.ravel(), place.ravel())], ["trial", "far", "place"])
+
+    nearest = F.row_number().over(Window.partitionBy("trial").orderBy("far"))
+    found = base.mapInArrow(run, "trial bigint, far double, place bigint").withColumn("n", nearest).filter(F.col("n") <= limit)
+    counts = np.zeros(len(centres))
+    for r in found.groupBy("place").count().collect():
+        counts[r.place] = r["count"]
+    return 1 + int(np.searchsorted(counts.cumsum(), SHARE * counts.sum()))
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, limit: int = 10, key: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
@@ -79,6 +118,7 @@ def nearest_neighbours(
     or non-finite components take no part.
 
     The number of lists is the square root of the number of vectors, at most a tenth of the sample.
+    Queries probe as many of them as ``lists_to_probe`` measures.
     Lists and queries of more than ``PART`` rows are split, so no task holds a whole large list.
     """
     values = F.transform(vector, lambda x: x.cast("double"))
@@ -113,7 +153,7 @@ def nearest_neighbours(
 
     kind = base.schema["id"].dataType.simpleString()
     placed = f"id {kind}, v array<double>, list bigint"
-    lists, probed = base.mapInArrow(place(1), placed), asked.mapInArrow(place(PROBES), placed)
+    lists, probed = base.mapInArrow(place(1), placed), asked.mapInArrow(place(lists_to_probe(base, asked, index, limit)), placed)
     parts = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / PART).alias(name))
     split = parts(lists, "list_parts").join(parts(probed, "query_parts"), "list")
     own = lambda name: F.pmod(F.xxhash64("id"), F.col(name))
