@@ -45,6 +45,30 @@ def test_same_as_comparing_all(spark):
     assert scan_licenses(df.limit(0)).collect() == []
 
 
+def test_notices_among_other_words(spark):
+    mit = next(t for n, t in TEMPLATES if n == "MIT" and len(t) > 300)
+    wrapped = re.sub(r"(.{60}\S*) ", r"\1\n", mit)
+    cases = {
+        "Copyright 2024 Example Inc. All rights reserved.": [(0, "all-rights-reserved", 1.0)],
+        "Intro\nThe maps on this page were drawn by hand. Licensed under CC BY 4.0.": [(1, "CC-BY-4.0", 1.0)],
+        "Our text. Licensed under CC BY-SA 4.0. Some more words here. All rights reserved. All rights reserved.":
+            [(0, "CC-BY-SA-4.0", 1.0), (0, "all-rights-reserved", 1.0)],
+        f"{mit} All rights reserved.": [(0, "MIT", None), (0, "all-rights-reserved", 1.0)],
+        f"{' '.join(map(str, range(90)))}\n{wrapped}\n{' '.join(map(str, range(90, 180)))}": [(None, "MIT", 1.0)],
+        "In this long line, this work is licensed under the GNU General Public License, version 3, as all of it is.": [(0, "GPL-3.0", 1.0)],
+        "A text of ours. Licensed under CC BY-NC 3.0. Some more words.": [],
+        "All the rights were reserved, and licensed work is under review by the public.": [],
+    }
+    df = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {}
+    for r in scan_licenses(df).collect():
+        got.setdefault(r.doc_id, []).append((r.line, r.license, r.dice))
+    for i, (text, want) in enumerate(cases.items()):
+        found = sorted(got.get(i, []), key=str)
+        assert [f[:2] for f in found] == [w[:2] for w in want], text
+        assert all(w[2] in (None, f[2]) for f, w in zip(found, want, strict=True)), text
+
+
 def test_no_python_in_the_plan(spark):
     df = spark.createDataFrame([(1, "All rights reserved.")], "doc_id long, text string")
     plan = scan_licenses(df)._jdf.queryExecution().toString()

@@ -1,11 +1,15 @@
 """Licence notices in texts, found by comparing word pairs with known wordings.
 
-Everything runs as built-in column functions. A stretch is compared only with templates whose
-size allows the wanted similarity: Dice is at most 2 min(a, b) / (a + b).
+Everything runs as built-in column functions. A stretch that is similar enough to a template holds
+a certain number of its word pairs, and so at least one of its first few. Lines and paragraphs with
+none of these are ruled out early.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +34,65 @@ TEMPLATES = [
 ]
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def word_pairs(text: Column) -> Column:
     """Hashes of the distinct pairs of adjacent words, after folding case and punctuation."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
     pairs = lambda w: F.zip_with(
         F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b)
     )
-    # a one-element array binds the words, so that they are split once
-    return F.array_distinct(F.get(F.transform(F.array(words), pairs), F.lit(0)))
+    return F.array_distinct(bind(words, pairs))
+
+
+def placed_pairs(text: Column) -> Column:
+    """All pairs of adjacent words in order: hash, place, and whether a line ends between the words."""
+    folded = lambda t: F.split(F.regexp_replace(F.lower(t), r"[^\p{L}\p{N}]+", " "), " ")
+    words = F.flatten(
+        F.transform(
+            F.split(text, "\r?\n"),
+            lambda t, i: F.transform(F.filter(folded(t), lambda w: w != ""), lambda w: F.struct(w.alias("word"), i.alias("row"))),
+        )
+    )
+    pair = lambda a, b: F.struct(F.xxhash64(a.word, b.word).alias("pair"), a.row.alias("row"), b.row.alias("next"))
+    pairs = bind(words, lambda w: F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), pair))
+    return F.transform(pairs, lambda p, i: F.struct(p.pair.alias("pair"), i.alias("at"), p.row.alias("row"), p.next.alias("next")))
+
+
+def best_stretches(placed: Column, template: Column) -> Column:
+    """The stretch most similar to ``template`` from each place where one of its pairs occurs.
+
+    The most similar stretches begin and end with a pair of the template, so only those are compared.
+    Each counts as at least as long as the template: the name of a licence without its version, or
+    before another version, is not the whole notice.
+    """
+
+    def ending(start: Column, ends: Column) -> Column:
+        def scored(end: Column, i: Column) -> Column:
+            shared = F.size(F.array_distinct(F.slice(ends.pair, F.lit(1), i + 1)))
+            other = end.at - start.at - i
+            dice = lambda n: 2 * n / (F.size(template.pairs) + F.greatest(n + other, F.size(template.pairs)))
+            return F.struct(
+                (-bind(shared, dice)).alias("far"), template.license.alias("license"), start.at.alias("start"),
+                end.at.alias("end"), (start.row != end.next).alias("wrapped"),
+            )
+
+        return F.array_min(F.transform(ends, scored))
+
+    from_each = lambda hits: F.transform(
+        hits, lambda start, i: bind(F.slice(hits, i + 1, template.most), lambda ends: ending(start, ends))
+    )
+    return bind(F.filter(placed, lambda p: F.array_contains(template.pairs, p.pair)), from_each)
+
+
+def apart(found: Column) -> Column:
+    """Of stretches that overlap, the most similar one; of equal ones the first by name."""
+    overlaps = lambda a, b: (a.start <= b.end) & (b.start <= a.end)
+    add = lambda kept, s: F.when(F.exists(kept, lambda k: overlaps(k, s)), kept).otherwise(F.concat(kept, F.array(s)))
+    return bind(F.array_sort(found), lambda f: F.aggregate(f, F.slice(f, 1, 0), add))
 
 
 def scan_licenses(
@@ -46,25 +101,48 @@ def scan_licenses(
 ) -> DataFrame:
     """Licence notices of every whole text: ``key``, ``line``, ``license``, ``dice``.
 
-    Stretches are the lines (``line`` counts from 0) and the paragraphs of several lines
-    (``line`` is null), separated by blank lines. Each gets its most similar template of at least
-    ``least``; of equal ones the first by name. Texts without a notice, or null or empty, give no
-    row.
+    Notices are searched in the lines (``line`` counts from 0) and in the paragraphs of several
+    lines (``line`` is null), separated by blank lines. A line or paragraph that as a whole has a
+    similarity of at least ``least`` to a template gives a row with its most similar one; of equal
+    ones the first by name. So does each stretch of words inside it, as long as other words stand
+    around it; of overlapping stretches the most similar counts, and in paragraphs only those that
+    run over a line's end. A licence gives one row in each line or paragraph. Texts without a
+    notice, or null or empty, give no row.
     """
-    lines = F.transform(F.split(text, "\r?\n"), lambda t, i: F.struct(i.alias("line"), word_pairs(t).alias("pairs")))
+    bound = least / (2 - least)
+    wordings = df.sparkSession.range(1).select(F.array(*(word_pairs(F.lit(t)) for _, t in templates))).first()[0]
+    longs = lambda values: F.array(*map(F.lit, values)).cast("array<bigint>")
+    needed = [math.ceil(len(w) * bound - 1e-9) for w in wordings]
+    known = F.array(
+        *(
+            F.struct(
+                F.lit(name).alias("license"), longs(w).alias("pairs"), F.lit(n).alias("needed"),
+                F.lit(math.ceil(2 * len(w) / bound)).alias("most"),
+            )
+            for (name, _), w, n in zip(templates, wordings, needed, strict=True)
+        )
+    )
+    first = longs(sorted({p for w, n in zip(wordings, needed, strict=True) for p in w[: len(w) - n + 1]}))
+
+    unit = lambda line, t: F.struct(line.alias("line"), t.alias("stretch"), word_pairs(t).alias("pairs"))
+    lines = F.transform(F.split(text, "\r?\n"), lambda t, i: unit(i, t))
     blocks = F.filter(F.split(text, r"\r?\n\s*\n"), lambda t: t.contains("\n"))
-    blocks = F.transform(blocks, lambda t: F.struct(F.lit(None).cast("int").alias("line"), word_pairs(t).alias("pairs")))
-    paired = df.select(key, F.inline(F.concat(lines, blocks)))
+    blocks = F.transform(blocks, lambda t: unit(F.lit(None).cast("int"), t))
+    paired = df.select(key, F.inline(F.concat(lines, blocks))).filter(F.arrays_overlap("pairs", first))
 
-    known = F.array(*(F.struct(F.lit(n).alias("license"), word_pairs(F.lit(t)).alias("pairs")) for n, t in templates))
-    size, bound = F.size("pairs"), least / (2 - least)
-    near = F.filter(
-        known, lambda t: (size >= F.size(t.pairs) * (bound - 1e-9)) & (F.size(t.pairs) >= size * (bound - 1e-9)) & (size > 0)
-    )
-    dice = lambda t: 2 * F.size(F.array_intersect("pairs", t.pairs)) / (size + F.size(t.pairs))
-    scored = F.transform(near, lambda t: F.struct((-dice(t)).alias("far"), t.license.alias("license")))
-    return (
-        paired.select(key, "line", F.array_min(scored).alias("best"))
-        .filter(F.col("best.far") <= -least)
-        .select(key, "line", "best.license", (-F.col("best.far")).alias("dice"))
+    shared = lambda t: F.size(F.array_intersect("pairs", t.pairs))
+    near = F.filter(known, lambda t: shared(t) >= t.needed)
+    dice = lambda t: 2 * shared(t) / (F.size("pairs") + F.size(t.pairs))
+
+    def notices(near: Column) -> Column:
+        whole = F.array_min(F.transform(near, lambda t: F.struct((-dice(t)).alias("far"), t.license.alias("license"))))
+        inside = bind(placed_pairs(F.col("stretch")), lambda p: F.flatten(F.transform(near, lambda t: best_stretches(p, t))))
+        inside = F.filter(apart(F.filter(inside, lambda s: s.far <= -least)), lambda s: F.col("line").isNotNull() | s.wrapped)
+        inside = F.transform(inside, lambda s: F.struct(s.far.alias("far"), s.license.alias("license")))
+        found = F.concat(F.filter(F.array(whole), lambda s: s.far <= -least), inside)
+        return bind(found, lambda f: F.filter(f, lambda s, i: ~F.array_contains(F.slice(f.license, F.lit(1), i), s.license)))
+
+    found = paired.select(key, "line", near.alias("near"), "stretch", "pairs").filter(F.size("near") > 0)
+    return found.select(key, "line", F.explode(notices(F.col("near"))).alias("best")).select(
+        key, "line", "best.license", (-F.col("best.far")).alias("dice")
     )
