@@ -171,3 +171,13 @@ def test_summary_counts(spark, sf001):
     bad = summary.where("n_scored + n_errors < n_instances or (n_scored = 0 and share_diabetes is not null)")
     assert bad.count() == 0
     assert summary.count() == spark.read.parquet(f"{sf001}/score_requests.parquet").select("request_id").distinct().count()
+
+
+def test_long_digits_in_strings_stay_whole(spark):
+    # bodies made up for the test
+    long = "7" * 1500
+    values = [{long + "1": long + "2", 'a\\"' + long: "\\"}, {"n": '"' + long + "\\\\"}]
+    bodies = [json.dumps(v) for v in values] + ['{"s": "\\"' + long + '", "x": 0.' + "3" * 1500 + "}"]
+    df = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    got = {r.request_id: json.loads(r.record) for r in val.read_records(df).collect()}
+    assert got == {0: values[0], 1: values[1], 2: {"s": '"' + long, "x": 1 / 3}}

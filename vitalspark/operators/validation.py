@@ -32,6 +32,19 @@ _END = "end of body 7d1f4c52"
 _LONG_DIGITS = r"([0-9]{400})[0-9]++(?!(?:[.][0-9]*+)?[eE])"
 
 
+def _shorten_numbers(body: Column) -> Column:
+    """``body`` with long runs of digits cut in its numbers, not in its strings and keys.
+
+    Escaped backslashes and quotes are first written as code points, which mean the same, so
+    every quote left begins or ends a string.
+    """
+    plain = F.replace(F.replace(body, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    parts = F.transform(
+        F.split(plain, '"'), lambda t, i: F.when(i % 2 == 0, F.regexp_replace(t, _LONG_DIGITS, "$1")).otherwise(t)
+    )
+    return F.when(body.rlike(_LONG_DIGITS), F.array_join(parts, '"')).otherwise(body)
+
+
 def parse(body: Column) -> Column:
     """Parse JSON text into a variant; text that is not exactly one value gives NULL.
 
@@ -39,8 +52,7 @@ def parse(body: Column) -> Column:
     an array that must hold nothing else but the end mark. It also refuses numbers of more
     than 1,000 digits, so longer runs of digits are cut where that leaves the value as a double.
     """
-    short = F.regexp_replace(body, _LONG_DIGITS, "$1")
-    read = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), short, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    read = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _shorten_numbers(body), F.lit(f',"{_END}"]'))), "$", "array<variant>")
     whole = F.transform(
         F.array(read),
         lambda v: F.when((F.size(v) == 2) & (F.try_variant_get(F.get(v, F.lit(1)), "$", "string") == _END), F.get(v, F.lit(0))),
