@@ -63,7 +63,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def powers(base: int, size: int) -> np.ndarray:
     """base^0 .. base^(size-1) modulo 2^64, kept for the next slice."""
-    if len(_powers.get(base, ())) < size:
+    if base not in _powers or len(_powers[base]) < size:
         values = np.full(max(size, SLICE_BYTES + SLICE_BYTES // 4), base, np.uint64)
         values[0] = 1
         _powers[base] = np.cumprod(values, dtype=np.uint64)
