@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from vitalspark.llm.bpe import encode_texts
 from vitalspark.llm.contamination import find_items
+from vitalspark.llm.language_id import identify_languages
 from vitalspark.llm.licenses import scan_licenses
 from vitalspark.llm.near_duplicates import group_near_duplicates
 from vitalspark.llm.neighbours import nearest_neighbours
 from vitalspark.llm.repeats import remove_repeats
+from vitalspark.llm.token_alignment import align_tokenizers
 from vitalspark.llm.token_counts import count_tokens
 from vitalspark.llm.toxicity import score_toxicity
 from vitalspark.llm.warc import read_archives, write_archives
@@ -80,3 +82,16 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return find_items(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    documents = read_table(spark, tables, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = identify_languages(documents, documents.filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document."""
+    return align_tokenizers(read_table(spark, tables, "documents"))
