@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import oracle
 from vitalspark.plans import monitoring
 from vitalspark.plans import requests as batch_requests
-from vitalspark.streaming import pushes
+from vitalspark.streaming import lookups, pushes
 from vitalspark.streaming import requests as request_stream
 from vitalspark.streaming.sinks import parquet_stream
 
@@ -172,3 +172,38 @@ def test_append_prediction_batch_matches_sql(spark, data_dir, which):
     newest = log.agg(F.max("batch_id")).first()[0]
     csv = spark.read.option("header", True).csv(f"{store}/csv")
     assert csv.count() == log.count() + log.where(F.col("batch_id") == newest).distinct().count()
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_lookup_stream_matches_sql(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    oracle.assert_same(lookups.stream_latest_lookup(spark, root), oracle.duck(root), lookups.STREAM_LATEST_LOOKUP_SQL)
+
+
+def test_lookup_stream_uses_new_values_after_restart(spark):
+    # Pushed measurements and requests made up for the test.
+    columns = ["patient_id", "event_timestamp", "created", "Glucose", "BMI", "DiabetesPedigreeFunction", "Insulin", "SkinThickness"]
+    push = lambda day, glucose: spark.sql(
+        f"SELECT 1L, timestamp_ntz'2025-01-0{day}', timestamp_ntz'2025-01-0{day}', {glucose}L, 30.0D, 0.5D, CAST(NULL AS BIGINT), 20L"
+    ).toDF(*columns)
+    requests = spark.sql("SELECT * FROM VALUES (1L, 'a'), (NULL, 'b'), (2L, 'c') AS t(patient_id, tag)")
+    work = tempfile.mkdtemp(prefix="lookups-")
+    pushed = pushes.PushSinks.under(f"{work}/pushes")
+    sinks = lookups.LookupSinks.under(f"{work}/lookups", pushed.latest)
+
+    def arrive(path):
+        requests.coalesce(1).write.mode("append").parquet(path)
+        lookups.start_lookup_stream(parquet_stream(spark, path), sinks).awaitTermination()
+
+    def found():
+        rows = sinks.read(spark, requests.schema).collect()
+        return sorted((r.Glucose or 0 for r in rows if r.tag == "a")), len(rows)
+
+    arrive(f"{work}/requests")  # before anything was pushed
+    assert found() == ([0], 3)
+    pushed.handle(push(1, 100), 0)
+    arrive(f"{work}/requests")
+    pushed.handle(push(2, 200), 1)
+    sinks.handle(requests, 1)  # a replayed micro-batch takes the place of its first run
+    arrive(f"{work}/requests")
+    assert found() == ([0, 200, 200], 9)

@@ -1,25 +1,21 @@
-"""Point-in-time (as-of) join of a spine with a time series of feature rows.
-
-For every spine row the join returns the newest feature row of the same key whose time
-lies in ``[spine_time - ttl, spine_time]``. It never looks at later rows, so a training
-set built with it does not leak the future into the past.
-
-Spark has no as-of join in the DataFrame API and a range join would pair every spine
-row with every feature row of its key. Instead both sides are unioned and one running
-``last(..., ignorenulls)`` window picks, for each spine row, the newest feature row
-sorted before it. The window is partitioned by key *and* a time bucket of width
-``bucket`` (the TTL by default): a key that holds a large share of the rows is spread
-over as many tasks as it has buckets. A match can lie up to ``ttl`` before the bucket
-start, so the newest feature row of each bucket is copied into the following
-``ceil(ttl / bucket)`` buckets; those copies come from an aggregate with map-side
-combine and are few.
+"""Point-in-time (as-of) joins of a spine with time series of feature rows.
+
+For every spine row the join returns the newest feature row of the same key at or before its
+time, or the first one after it, and never mixes columns of different rows. Spark has no such
+join in the DataFrame API, and a range join would pair every spine row with every feature row of
+its key. Here all sides are unioned and one running maximum per key finds the match of
+any number of feature views at once, so the spine is shuffled once.
+
+The running maximum works on one key *and* one stretch of time (a bucket), so a key that holds a
+large share of the rows is spread over as many tasks as it has buckets. The best row before
+each bucket is found on a small table with one row for each key and bucket, and carried in.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,11 +23,15 @@ from pyspark.sql import functions as F
 from vitalspark.functions.columns import clean_nan, typed_lit
 
 _EPOCH = dt.datetime(1970, 1, 1)
+MICROSECOND = dt.timedelta(microseconds=1)
+ONE_DAY = dt.timedelta(days=1)
+#: Sorts before every row of a bucket.
+_FIRST = -(1 << 63)
 
 
 def interval(delta: dt.timedelta) -> Column:
     """A day-time interval literal equal to ``delta`` (microsecond precision)."""
-    micros = delta // dt.timedelta(microseconds=1)
+    micros = delta // MICROSECOND
     sign = -1 if micros < 0 else 1
     micros = abs(micros)
     days, rem = divmod(micros, 86_400_000_000)
@@ -49,8 +49,105 @@ def micros_since_epoch(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", typed_lit(_EPOCH), ts)
 
 
-def _bucket_of(ts: Column, width_micros: int) -> Column:
-    return F.floor(micros_since_epoch(ts) / F.lit(width_micros)).cast("long")
+@dataclass(frozen=True)
+class TimedRows:
+    """Feature rows to match with a spine.
+
+    ``columns`` maps output names to columns of ``rows``. A match is at most ``ttl`` away from the
+    spine time; without one any distance will do. Among rows of the same time the greatest
+    ``tiebreak`` values win, then the greatest values of ``columns``, in order.
+    """
+
+    rows: DataFrame
+    time: str
+    columns: dict[str, str]
+    ttl: dt.timedelta | None
+    tiebreak: Sequence[str] = ()
+    time_alias: str | None = None
+
+
+def _in_reach(spine: DataFrame, spine_time: str, view: TimedRows, after: bool) -> DataFrame:
+    """Feature rows that some spine row may match, by the first and last spine time.
+
+    Both times are scalar subqueries, so the scan gets them as plain bounds.
+    """
+    first, last = (spine.select(f(spine_time)).scalar() for f in (F.min, F.max))
+    time = F.col(view.time)
+    near, far = (time > first, last + interval(view.ttl or ONE_DAY)) if after else (time <= last, first - interval(view.ttl or ONE_DAY))
+    rows = view.rows.where(near)
+    if view.ttl is None:
+        return rows
+    return rows.where(time <= far if after else time >= far)
+
+
+def match_in_time(
+    spine: DataFrame,
+    views: Sequence[TimedRows],
+    keys: Sequence[str],
+    spine_time: str,
+    after: bool = False,
+    bucket: dt.timedelta = ONE_DAY,
+) -> DataFrame:
+    """Attach to each spine row the nearest row of every view.
+
+    * Every spine row comes out once per occurrence, its columns unchanged; NULL keys or times
+      never match.
+    * A view's row matches when the keys are equal and its time is at or before the spine time,
+      or with ``after`` strictly after it, and within the view's ``ttl``. The nearest in time wins.
+    * The matched row is taken whole: its NULLs stay NULL; NaN is returned as NULL. Without a
+      match all columns of the view are NULL.
+
+    ``bucket`` is the stretch of time that one task handles for a key at a time.
+    """
+    keys = list(keys)
+    if bucket < MICROSECOND:
+        raise ValueError("bucket must be positive")
+    width = bucket // MICROSECOND
+    sign = -1 if after else 1
+    names = [f"_v{i}" for i in range(len(views))]
+    known = F.lit(True)
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+
+    def placed(df: DataFrame, time: str, side: int, **row: Column) -> DataFrame:
+        at = F.lit(sign) * micros_since_epoch(F.col(time))
+        return df.select(
+            *keys, F.floor(at / F.lit(width)).cast("long").alias("_b"), at.alias("_at"), F.lit(side).alias("_side"),
+            *(c.alias(n) for n, c in row.items()),
+        )
+
+    # at equal times a view's rows come before the spine's, or after it where only later ones count
+    rows = placed(spine, spine_time, 1, _spine=F.struct(*(F.col(c) for c in spine.columns)))
+    for name, view in zip(names, views):
+        found = _in_reach(spine, spine_time, view, after).where(known & F.col(view.time).isNotNull())
+        values = {**{f"_t{i}": c for i, c in enumerate(view.tiebreak)}, **{f"_c{i}": c for i, c in enumerate(view.columns.values())}}
+        found = clean_nan(found.select(*keys, F.col(view.time).alias("_time"), *(F.col(c).alias(n) for n, c in values.items())))
+        at = F.lit(sign) * micros_since_epoch(F.col("_time"))
+        row = F.struct(at.alias("_at"), *(F.col(n) for n in values), F.col("_time"))
+        rows = rows.unionByName(placed(found, "_time", 2 if after else 0, **{name: row}), allowMissingColumns=True)
+
+    by_bucket = rows.groupBy(*keys, "_b").agg(*(F.max(n).alias(n) for n in names), F.max(F.col("_side") == 1).alias("_wanted"))
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = by_bucket.select(*keys, "_b", "_wanted", *(F.max(n).over(earlier).alias(n) for n in names)).where(
+        F.col("_wanted") & F.coalesce(*(F.col(f"{n}._at") for n in names)).isNotNull()
+    )
+    carried = carried.drop("_wanted").withColumns({"_at": F.lit(_FIRST), "_side": F.lit(0)})
+
+    so_far = Window.partitionBy(*keys, "_b").orderBy("_at", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .select("_at", "_side", "_spine", *(F.max(n).over(so_far).alias(n) for n in names))
+        .where(F.col("_side") == 1)
+    )
+    out = [F.col(f"_spine.{c}").alias(c) for c in spine.columns]
+    for name, view in zip(names, views):
+        row = F.col(name)
+        if view.ttl is not None:
+            row = F.when(row["_at"] >= F.col("_at") - F.lit(view.ttl // MICROSECOND), row)
+        if view.time_alias:
+            out.append(row["_time"].alias(view.time_alias))
+        out += [row[f"_c{i}"].alias(c) for i, c in enumerate(view.columns)]
+    return matched.select(*out)
 
 
 def point_in_time_join(
@@ -67,105 +164,15 @@ def point_in_time_join(
 ) -> DataFrame:
     """Attach to each spine row its newest feature row within the TTL.
 
-    * Every spine row comes out exactly once per occurrence (copies included), its
-      columns unchanged; NULL keys or times never match.
-    * A feature row matches when the keys are equal and
-      ``spine_time - ttl <= feature_time <= spine_time`` (both ends inclusive).
-    * The newest matching row wins, then the greatest ``tiebreak`` values; the
-      remaining ties are broken on the feature values so the result is repeatable.
-    * The matched row is taken whole: its NULLs stay NULL and are never filled from
-      older rows; NaN is returned as NULL. Without a match all feature columns are
-      NULL.
-
-    ``feature_time_alias`` adds the matched row's time under that name. ``bucket``
-    sets the width of the time buckets the work is split into (default: ``ttl``);
-    narrower buckets spread very hot keys over more tasks at the cost of more copies
-    of each bucket's newest row.
+    A feature row matches when ``spine_time - ttl <= feature_time <= spine_time`` (both ends
+    inclusive), so a training set built with it does not leak the future into the past.
+    ``feature_time_alias`` adds the matched row's time under that name. For the other rules
+    see :func:`match_in_time`.
     """
     if ttl <= dt.timedelta(0):
         raise ValueError("ttl must be positive")
-    keys = list(keys)
-    feature_columns = list(feature_columns)
-    tiebreak = list(tiebreak)
-    width = bucket or ttl
-    width_micros = width // dt.timedelta(microseconds=1)
-    if width_micros <= 0:
-        raise ValueError("bucket must be positive")
-    carry = max(1, math.ceil(ttl / width))
-
-    spine_cols = spine.columns
-    key_ok = F.lit(True)
-    for k in keys:
-        key_ok = key_ok & F.col(k).isNotNull()
-    spine_ok = key_ok & F.col(spine_time).isNotNull()
-
-    # Feature rows as one struct: time first, then the tie-break columns, then values.
-    feats = clean_nan(features.select(*keys, feature_time, *tiebreak, *feature_columns))
-    feats = feats.where(key_ok & F.col(feature_time).isNotNull())
-    payload = F.struct(
-        F.col(feature_time).alias("_ft"),
-        *[F.col(c).alias(f"_tb{i}") for i, c in enumerate(tiebreak)],
-        *[F.col(c) for c in feature_columns],
-    )
-    feats = feats.select(
-        *keys,
-        _bucket_of(F.col(feature_time), width_micros).alias("_b"),
-        F.col(feature_time).alias("_t"),
-        F.lit(0).alias("_side"),
-        payload.alias("_row"),
-    )
-
-    # The newest row of each (key, bucket), copied into the buckets that may need it.
-    newest = feats.groupBy(*keys, "_b").agg(F.max("_row").alias("_row"))
-    carried = newest.select(
-        *keys,
-        F.explode(F.sequence(F.col("_b") + 1, F.col("_b") + carry)).alias("_b"),
-        F.col("_row._ft").alias("_t"),
-        F.lit(0).alias("_side"),
-        F.col("_row"),
-    )
-
-    spine_struct = F.struct(*[F.col(c) for c in spine_cols])
-    row_type = feats.schema["_row"].dataType
-    spine_side = spine.where(spine_ok).select(
-        *keys,
-        _bucket_of(F.col(spine_time), width_micros).alias("_b"),
-        F.col(spine_time).alias("_t"),
-        F.lit(1).alias("_side"),
-        F.lit(None).cast(row_type).alias("_row"),
-        spine_struct.alias("_spine"),
-    )
-    no_spine = F.lit(None).cast(spine_side.schema["_spine"].dataType).alias("_spine")
-    unioned = (
-        feats.select("*", no_spine)
-        .unionByName(carried.select("*", no_spine))
-        .unionByName(spine_side)
-    )
-    w = (
-        Window.partitionBy(*keys, "_b")
-        .orderBy("_t", "_side", "_row")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    matched = (
-        unioned.select("_side", "_spine", F.last("_row", ignorenulls=True).over(w).alias("_m"))
-        .where(F.col("_side") == 1)
-    )
-    in_ttl = F.col("_m._ft") >= F.col(f"_spine.{spine_time}") - interval(ttl)
-    m = F.when(in_ttl, F.col("_m"))
-    out_cols = [F.col(f"_spine.{c}").alias(c) for c in spine_cols]
-    if feature_time_alias:
-        out_cols.append(m.getField("_ft").alias(feature_time_alias))
-    out_cols += [m.getField(c).alias(c) for c in feature_columns]
-    joined = matched.select(*out_cols)
-
-    # Spine rows that can never match keep their place in the output with NULLs.
-    ftypes = {f.name: f.dataType for f in feats.schema["_row"].dataType.fields}
-    lonely_cols = [F.col(c) for c in spine_cols]
-    if feature_time_alias:
-        lonely_cols.append(F.lit(None).cast(ftypes["_ft"]).alias(feature_time_alias))
-    lonely_cols += [F.lit(None).cast(ftypes[c]).alias(c) for c in feature_columns]
-    lonely = spine.where(~spine_ok).select(*lonely_cols)
-    return joined.unionByName(lonely)
+    view = TimedRows(features, feature_time, {c: c for c in feature_columns}, ttl, tiebreak, feature_time_alias)
+    return match_in_time(spine, [view], keys, spine_time, bucket=bucket or ONE_DAY)
 
 
 def features_as_of(

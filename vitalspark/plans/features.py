@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.functions.columns import MEASUREMENT_FEATURES, TRAINING_FEATURES, all_present
+from vitalspark.operators.asof import TimedRows, match_in_time
 from vitalspark.operators.asof import features_as_of as as_of_instant
 from vitalspark.operators.asof import point_in_time_join as pit_join
 from vitalspark.operators.latest import latest_in_range, lookup_latest as lookup
 from vitalspark.operators.materialize import LatestValueStore
 from vitalspark.operators.registry import model_feature_list
+from vitalspark.operators.views import FeatureView, retrieve_features
 from vitalspark.session import job_folder, read_table
 from vitalspark.sources.store import VersionedTable
 
@@ -289,30 +291,14 @@ def retrieve_feature_service(
 
     The predictor view (the eight measurements, newest by event time then ``created``)
     and the target view (``Outcome``; rows tied on time take the larger label, a NULL
-    label counting lowest) are folded over the spine one after the other.
+    label counting lowest) are matched in one shuffle of the spine.
     """
-    spine = read_table(spark, root, "scoring_spine")
-    meas = read_table(spark, root, "measurements")
-    outcomes = read_table(spark, root, "outcomes")
-    with_measurements = pit_join(
-        spine,
-        meas,
-        keys=["patient_id"],
-        spine_time="event_timestamp",
-        feature_time="event_timestamp",
-        feature_columns=MEASUREMENT_FEATURES,
-        ttl=measurement_ttl,
-        tiebreak=["created"],
-    )
-    return pit_join(
-        with_measurements,
-        outcomes,
-        keys=["patient_id"],
-        spine_time="event_timestamp",
-        feature_time="event_timestamp",
-        feature_columns=["Outcome"],
-        ttl=outcome_ttl,
-    )
+    columns = {f: f for f in MEASUREMENT_FEATURES}
+    views = [
+        TimedRows(read_table(spark, root, "measurements"), "event_timestamp", columns, measurement_ttl, ["created"]),
+        TimedRows(read_table(spark, root, "outcomes"), "event_timestamp", {"Outcome": "Outcome"}, outcome_ttl),
+    ]
+    return match_in_time(read_table(spark, root, "scoring_spine"), views, ["patient_id"], "event_timestamp")
 
 
 RETRIEVE_FEATURE_SERVICE_SQL = """
@@ -346,6 +332,44 @@ FROM spine s LEFT JOIN pm ON pm._sid = s._sid LEFT JOIN po ON po._sid = s._sid
 """
 
 
+VIEWS = (
+    FeatureView("predictors", "measurements", "event_timestamp", tuple(MEASUREMENT_FEATURES), TWO_DAYS),
+    FeatureView("pushes", "measurement_pushes", "event_timestamp", tuple(PUSH_FEATURES), TWO_DAYS),
+    FeatureView(
+        "predictions", "prediction_log", "prediction_timestamp",
+        ("prediction", "probability_class_0", "probability_class_1", "model_version"), dt.timedelta(days=30),
+    ),
+)
+WANTED = ("predictors:Glucose", "predictors:BMI", "pushes:Glucose", "pushes:BMI", "predictions:probability_class_1")
+
+
+def retrieve_declared_views(
+    spark: SparkSession, root: str, views: Sequence[FeatureView] = VIEWS, wanted: Sequence[str] = WANTED
+) -> DataFrame:
+    """Features of declared views for every scoring-spine row, asked for as ``view:feature``."""
+    spine = read_table(spark, root, "scoring_spine").select("patient_id", "event_timestamp")
+    return retrieve_features(spine, "event_timestamp", views, wanted, lambda name: read_table(spark, root, name))
+
+
+def _view_sql(table: str, time: str, days: int, recorded: str, fields: dict[str, str]) -> str:
+    values = ", ".join(f"CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c} END AS {n}" for n, c in fields.items())
+    newest = ", ".join(f"{c} DESC NULLS LAST" for c in ("t", *([recorded] if recorded else []), *fields))
+    return f"""
+  SELECT s.id, f.* FROM spine s JOIN (SELECT patient_id AS p, {time} AS t, {recorded + "," if recorded else ""} {values} FROM {table}) f
+  ON f.p = s.patient_id AND f.t BETWEEN s.event_timestamp - INTERVAL {days} DAY AND s.event_timestamp
+  QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY {newest}) = 1"""
+
+
+RETRIEVE_DECLARED_VIEWS_SQL = f"""
+WITH spine AS (SELECT patient_id, event_timestamp, row_number() OVER () AS id FROM scoring_spine),
+a AS ({_view_sql("measurements", "event_timestamp", 2, "created", {"predictors__Glucose": "Glucose", "predictors__BMI": "BMI"})}),
+b AS ({_view_sql("measurement_pushes", "event_timestamp", 2, "created", {"pushes__Glucose": "Glucose", "pushes__BMI": "BMI"})}),
+c AS ({_view_sql("prediction_log", "prediction_timestamp", 30, "", {"predictions__probability_class_1": "probability_class_1"})})
+SELECT patient_id, event_timestamp, predictors__Glucose, predictors__BMI, pushes__Glucose, pushes__BMI, predictions__probability_class_1
+FROM spine LEFT JOIN a USING (id) LEFT JOIN b USING (id) LEFT JOIN c USING (id)
+"""
+
+
 def training_set(spark: SparkSession, root: str, ttl: dt.timedelta = TWO_DAYS) -> DataFrame:
     """Every outcome row with the patient's newest measurement features within ``ttl``."""
     outcomes = read_table(spark, root, "outcomes").select("patient_id", "event_timestamp", "Outcome")
