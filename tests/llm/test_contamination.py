@@ -45,3 +45,20 @@ def test_no_rows(spark):
     docs, items = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert find_items(docs.limit(0), items).collect() == [] and find_items(docs, items.limit(0)).collect() == []
     assert [tuple(r)[:2] for r in find_items(docs, items).collect()] == [(1, 1)]
+
+
+def test_found_without_its_heaviest_words(spark):
+    """Words that no other item has are missing, but five of six shingles are there."""
+    common = [f"w{i}" for i in range(40)]
+    item = ["rare1", "rare2", "rare3", "rare4", "rare5", *common]
+    others = [(i, " ".join(common[i:] + common[:i])) for i in range(1, 30)]
+    items = spark.createDataFrame([(0, " ".join(item)), *others], "item_id long, text string")
+    texts = spark.createDataFrame([(1, "so it says " + " ".join(common))], "doc_id long, text string")
+    assert 0 in {r.item_id for r in find_items(texts, items).collect()}
+
+
+def test_no_leak_without_the_answer(spark):
+    question = " ".join(f"word{i}" for i in range(40))
+    items = spark.createDataFrame([(1, question + "? Seventeen.")], "item_id long, text string")
+    texts = spark.createDataFrame([(1, question + "? Nobody knows."), (2, question + "? Seventeen.")], "doc_id long, text string")
+    assert [r.doc_id for r in find_items(texts, items).collect()] == [2]

@@ -19,8 +19,8 @@ from vitalspark.llm.batches import PUNCTUATION, RollingHash, mix, slices, text_b
 
 #: BM25: how fast repeats of a term saturate, and how much long items are damped.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-#: Share of an item's own score that a passage must reach.
-THRESHOLD = 0.5
+#: Share of an item's shingles that a passage must hold, and of those that reach into its answer.
+OVERLAP, ANSWER = 0.8, 0.01
 #: Items in one block, and bytes of items in one index; more items make more indexes.
 BLOCK, INDEX_BYTES = 64, 8 << 20
 SHINGLE = 5
@@ -52,22 +52,50 @@ def summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, np.bincount(which, weights, len(found))
 
 
+def least_score(weights: np.ndarray, lacking: int) -> float:
+    """Least sum of weights over the words of an item of which ``lacking`` shingles are missing.
+
+    A word is missing only with every shingle that covers it: one more for each further word
+    from either end, and ``SHINGLE`` for the first one inside. The weight of a repeated word
+    stands at one of its places.
+    """
+    lacking = min(lacking, len(weights))
+    lost = lambda w: np.concatenate([[0.0], np.cumsum(w[:lacking])])
+    head, tail, inside = lost(weights), lost(weights[::-1]), lost(np.sort(weights)[::-1])
+    rest = lacking - np.add.outer(np.arange(lacking + 1), np.arange(lacking + 1))
+    most = np.add.outer(head, tail) + inside[np.maximum(rest - SHINGLE + 1, 0)]
+    return float(weights.sum() - most[rest >= 0].max())
+
+
 class ItemIndex:
-    """Inverted index of benchmark items with upper bounds per term and per block."""
+    """Inverted index of benchmark items with upper bounds per term and per block.
+
+    Weights are such that every passage with the share ``overlap`` of an item's shingles scores 1
+    or more for it.
+    """
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], overlap: float = OVERLAP):
         words, item = hashed_words(pa.array(texts, pa.string()))
         self.items = len(texts)
         length = np.bincount(item, minlength=self.items)
         self.longest = max(int(length.max(initial=0)), SHINGLE)
-        self.terms, term = np.unique(words, return_inverse=True)
-        pair, count = np.unique(term * self.items + item, return_counts=True)
+        self.terms, term_of_word = np.unique(words, return_inverse=True)
+        pair, count = np.unique(term_of_word * self.items + item, return_counts=True)
         term, self.item = pair // self.items, pair % self.items
         holding = np.bincount(term, minlength=len(self.terms))[term]
         rarity = np.log1p((self.items - holding + 0.5) / (holding + 0.5))
-        damped = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * length[self.item] / max(length.mean(), 1))
+        damped = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * length[self.item] / max(len(words) / max(self.items, 1), 1))
         weight = rarity * count * (SATURATION + 1) / (count + damped)
-        self.weight = weight / np.bincount(self.item, weight, self.items)[self.item]
+        weight = weight / np.bincount(self.item, weight, self.items)[self.item]
+        self.sizes = np.minimum(length, SHINGLE)
+        ends = np.cumsum(length)
+        first = np.unique(term_of_word * self.items + item, return_index=True)[1]
+        placed = np.zeros(len(words))
+        placed[first] = weight
+        self.least = np.array([
+            max(least_score(placed[e - n : e], int((1 - overlap) * (n - s + 1) + 1e-9)), 1e-6) for e, n, s in zip(ends, length, self.sizes, strict=True)
+        ])
+        self.weight = weight / self.least[self.item]
         bounds = np.arange(len(self.terms) + 1)
         self.starts = np.searchsorted(term, bounds)
         blocks = -(-self.items // BLOCK)
@@ -78,8 +106,6 @@ class ItemIndex:
         self.block_starts = np.searchsorted(key[heads] // blocks, bounds)
         self.most = np.maximum.reduceat(self.weight, self.starts[:-1]) if len(self.terms) else self.weight
 
-        self.sizes = np.minimum(length, SHINGLE)
-        ends = np.cumsum(length)
         self.shingles = [shingles(words[e - n : e], s) for e, n, s in zip(ends, length, self.sizes, strict=True)]
         # the answer is the last sentence; a shingle that reaches into it counts as its
         tails = pa.array([t.rstrip(" .!?\n").replace("\n", ". ").replace("? ", ". ").rpartition(". ")[2] for t in texts])
@@ -91,7 +117,7 @@ class ItemIndex:
         known = self.terms[place] == words
         pair = np.unique(passage[known] * len(self.terms) + place[known])
         passage, term = pair // len(self.terms), pair % len(self.terms)
-        least = THRESHOLD - 1e-9
+        least = 1 - 1e-9
         near = np.bincount(passage, self.most[term])[passage] >= least if len(passage) else passage == 0
         passage, term = passage[near], term[near]
 
@@ -106,7 +132,7 @@ class ItemIndex:
         posting, owner = posting[near], owner[near]
         found, score = summed(passage[owner] * self.items + self.item[posting], self.weight[posting])
         found, score = found[score >= least], score[score >= least]
-        return found // self.items, found % self.items, score
+        return found // self.items, found % self.items, score * self.least[found % self.items]
 
     def search(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float, float, float]]:
         """Best score and shares of words found, by text and item."""
@@ -136,13 +162,14 @@ class ItemIndex:
 
 
 def find_items(
-    df: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", least: float = 0.8
+    df: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", least: float = OVERLAP
 ) -> DataFrame:
     """Benchmark items contained in whole texts.
 
     Returns a row for each text and item found: ``key``, ``item``, ``overlap`` (share of the item's
     five-word shingles in one passage, at least ``least``), ``score`` (share of the item's own BM25
-    score), and the overlap of its ``question`` and ``answer``, the last sentence. Items without words
+    score), and the overlap of its ``question`` and ``answer``, the last sentence. An item of whose
+    answer nothing is there is no leak. Every other one with that overlap is found. Items without words
     and null texts match nothing; repeated items are reported each.
 
     Items are read in portions of ``INDEX_BYTES``, so what tasks get stays small for any number.
@@ -153,12 +180,12 @@ def find_items(
     table = df.select(key, text)
 
     def portion() -> DataFrame:
-        index = df.sparkSession.sparkContext.broadcast((ItemIndex(texts), ids))
+        index = df.sparkSession.sparkContext.broadcast((ItemIndex(texts, least), ids))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             search, names = index.value
             for batch in slices(batches, text):
-                found = {k: v for k, v in search.search(batch.column(text)).items() if v[0] >= least}
+                found = {k: v for k, v in search.search(batch.column(text)).items() if v[0] >= least and v[3] >= ANSWER}
                 docs = batch.column(key).take(pa.array([d for d, _ in found], pa.int64()))
                 values = np.array(list(found.values()), float).reshape(-1, 4).T
                 yield pa.RecordBatch.from_arrays(

@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
 from vitalspark.llm.batches import RollingHash, slices, text_bytes
 from vitalspark.llm.steps import written
@@ -246,13 +247,16 @@ def removed_spans(size: int, runs: np.ndarray, new: np.ndarray, length: int) ->
     return np.stack([starts[np.append(True, apart)], ends[np.append(apart, True)]], 1) if len(starts) else np.zeros((0, 2), int)
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", whole: bool = False) -> DataFrame:
     """Remove every byte covered by a ``LENGTH``-byte string that also starts earlier.
 
     Earlier is in a text of smaller ``key`` or nearer the start of the same one. Matches never
     cross texts. Returns ``key``, ``n_bytes``, ``kept`` (binary, the other bytes) and ``removed``
     (array of maximal runs with ``start`` and ``end``). Null counts as empty; texts shorter than
     ``LENGTH`` stay whole. Keys are distinct integers.
+
+    With ``whole`` there are two more columns: ``row``, a struct of all columns of ``df`` but the
+    text, and ``rest``, the text left. A character of which a part is removed goes whole from it.
     """
     folder = job_folder(df.sparkSession, "repeats")
     texts = df.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
@@ -290,24 +294,28 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            kept, spans, sizes = [], [], []
-            for value, packed, fresh in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+            kept, spans, sizes, rest = [], [], [], []
+            for value, packed, fresh in zip(*(c.to_pylist() for c in batch.columns[1:4]), strict=True):
                 value = (value or "").encode()
                 packed = np.array(packed or [], np.int64)
                 windows = np.stack([packed >> 16, (packed >> 16) + ((packed >> 8) & 255)], 1)
                 fresh = np.array([(n["first"], n["last"]) for n in fresh or []], np.int64).reshape(-1, 2)
                 gone = removed_spans(len(value), windows, fresh, LENGTH).tolist()
                 edges = [0, *(x for span in gone for x in span), len(value)]
-                kept.append(b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                parts = [value[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
+                kept.append(b"".join(parts))
+                rest.append("".join(p.decode(errors="ignore") for p in parts))
                 spans.append([{"start": a, "end": b} for a, b in gone])
                 sizes.append(len(value))
             struct = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, struct)],
-                ["doc", "n_bytes", "kept", "removed"],
-            )
-
-    out = texts.join(marks, "doc", "left").select("doc", "text", "runs", "new").mapInArrow(
-        strip, "doc bigint, n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
-    )
-    return out.withColumnRenamed("doc", key)
+            found = [batch.column("doc"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(spans, struct)]
+            more = [batch.column("row"), pa.array(rest, pa.string())] if whole else []
+            yield pa.RecordBatch.from_arrays([*found, *more], schema.names)
+
+    schema = StructType().add("doc", LongType()).add("n_bytes", LongType()).add("kept", BinaryType())
+    schema.add("removed", ArrayType(StructType().add("start", LongType()).add("end", LongType())))
+    if whole:
+        texts = df.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"), F.struct(*(c for c in df.columns if c != text)).alias("row"))
+        schema.add(texts.schema["row"]).add("rest", StringType())
+    given = ["doc", "text", "runs", "new", *(["row"] if whole else [])]
+    return texts.join(marks, "doc", "left").select(given).mapInArrow(strip, schema).withColumnRenamed("doc", key)

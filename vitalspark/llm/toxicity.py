@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from vitalspark.llm.batches import PUNCTUATION, RollingHash, slices, text_bytes, word_spans
 from vitalspark.session import job_folder
@@ -113,9 +114,12 @@ def learn_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return term[order], np.array([r.odds for r in rows], float)[order]
 
 
-def score_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", whole: bool = False) -> DataFrame:
     """Probability that each whole text is toxic: ``key``, ``score`` from 0 to 1.
 
+    With ``whole`` the result has the columns ``row``, a struct of all columns of ``df``, and
+    ``score``; no text is shuffled for it.
+
     ``labels`` has ``key`` and ``toxic`` (1 or 0; others are ignored). At most ``SAMPLE`` labelled
     texts are used. Without labels of both kinds every score is 0. Null and empty texts are scored
     by the same model, as texts without words.
@@ -132,7 +136,7 @@ def score_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     labelled = spark.read.parquet(f"{folder}/labelled")
     lexicon = spark.sparkContext.broadcast(learn_lexicon(labelled.filter("part < 10")))
 
-    def describe(table: DataFrame, more: str = "") -> DataFrame:
+    def describe(table: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
                 values = features(batch.column("text"), *lexicon.value)
@@ -142,19 +146,21 @@ def score_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                     [*(batch.column(c) for c in kept), pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))], [*kept, "values"]
                 )
 
-        schema = f"doc {df.schema[key].dataType.simpleString()}{more}, values array<double>"
+        schema = StructType([f for f in table.schema if f.name != "text"]).add("values", ArrayType(DoubleType()))
         return table.mapInArrow(run, schema).withColumn("features", array_to_vector("values")).drop("values")
 
-    describe(labelled.filter("part >= 10"), ", toxic int, part bigint").coalesce(4).write.parquet(f"{folder}/features")
+    describe(labelled.filter("part >= 10")).coalesce(4).write.parquet(f"{folder}/features")
     known = spark.read.parquet(f"{folder}/features").withColumn("label", F.col("toxic").cast("double"))
     fitting, checking = known.filter("part < 17"), known.filter("part >= 17")
+    scored = df.select(F.struct("*").alias("row"), F.col(text).alias("text")) if whole else df.select(F.col(key), F.col(text).alias("text"))
+    names = ["row"] if whole else [key]
     if fitting.select("label").distinct().count() < 2:
-        return df.select(key, F.lit(0.0).alias("score"))
+        return scored.select(*names, F.lit(0.0).alias("score"))
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(fitting)
-    scored = trees.transform(describe(texts))
+    scored = trees.transform(describe(scored))
     if checking.select("label").distinct().count() < 2:
-        return scored.select(F.col("doc").alias(key), F.get(F.expr("vector_to_array(probability)"), F.lit(1)).alias("score"))
+        return scored.select(*names, F.get(F.expr("vector_to_array(probability)"), F.lit(1)).alias("score"))
     output = ["probability", "label"]
     levels = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
     levels = levels.fit(trees.transform(checking).select(*output))
-    return levels.transform(scored).select(F.col("doc").alias(key), F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+    return levels.transform(scored).select(*names, F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
