@@ -9,6 +9,7 @@ from vitalspark.llm.bpe import encode_texts
 from vitalspark.llm.contamination import find_items
 from vitalspark.llm.near_duplicates import group_near_duplicates
 from vitalspark.llm.repeats import remove_repeats
+from vitalspark.llm.steps import written
 from vitalspark.llm.toxicity import score_toxicity
 from vitalspark.session import job_folder, read_table
 
@@ -16,33 +17,44 @@ from vitalspark.session import job_folder, read_table
 TOXIC = 0.5
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` is not among ``ids``.
+
+    The ids are written first: Spark then knows their size, and sends them to the documents as long
+    as they are few, instead of shuffling texts.
+    """
+    return docs.join(written(ids.select("doc_id"), job_folder(docs.sparkSession, "dropped")), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are not toxic."""
-    scores = score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(scores.filter(F.col("score") >= TOXIC).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep documents that are not toxic. Those with a null or empty text are judged as texts without words."""
+    scored = score_toxicity(docs, read_table(spark, sf_dir, "labels"), whole=True)
+    return scored.filter(F.col("score") < TOXIC).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    groups = group_near_duplicates(docs)
-    return docs.join(groups.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates. Null and empty texts stay."""
+    return without(docs, group_near_duplicates(docs).filter("not kept"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus; documents of which nothing is left go.
 
-    A cut in the middle of a character takes the rest of it too.
+    A cut in the middle of a character takes the rest of it too. Null and empty texts stay.
+    ``n_chars``, if there, counts the characters left.
     """
-    found = remove_repeats(docs).filter("size(removed) > 0").select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("left"))
-    text = F.when(F.col("left").isNull(), F.col("text")).otherwise(F.replace("left", F.lit("�"), F.lit("")))
-    cut = docs.join(found, "doc_id", "left").withColumn("text", text).filter("left is null or trim(text) <> ''")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    marked = docs.select(F.col("doc_id"), F.col("text"), F.struct("*").dropFields("text").alias("others"), F.col("text").isNull().alias("missing"))
+    found = remove_repeats(marked, whole=True).filter("size(removed) = 0 or trim(rest) <> ''")
+    text = F.when(~F.col("row.missing"), F.col("rest"))
+    new = {"text": text, "n_chars": F.length(text)}
+    return found.select(*(
+        (new[f.name].cast(f.dataType) if f.name in new else F.col("row.others").getField(f.name)).alias(f.name) for f in docs.schema
+    ))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that contain no benchmark item."""
-    leaks = find_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Keep documents that contain no benchmark item. Null and empty texts stay."""
+    return without(docs, find_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
