@@ -8,9 +8,8 @@ fences). Between the passes only a handful of numbers per column reach the drive
 rows never do. A wide ``agg`` without grouping keys combines partial results on the
 executors and moves one small buffer per task to the final step.
 
-Exact quantiles use ``percentile``, whose buffer holds one entry per distinct value of
-the column; for very high-cardinality columns :func:`describe_numeric` accepts
-``accuracy`` to switch to ``percentile_approx`` with bounded memory.
+Exact quantiles are found by rank over the cluster (see ``quantiles``);
+:func:`describe_numeric_approx` takes ``percentile_approx`` with bounded memory instead.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalspark.functions.columns import clean_nan, is_floating
+from vitalspark.operators.quantiles import exact_quantiles
 
 
 def _missing(df: DataFrame, name: str) -> Column:
@@ -83,12 +83,6 @@ def missing_report(df: DataFrame) -> DataFrame:
     )
 
 
-def _quantile_expr(x: Column, probs: Sequence[float], accuracy: int | None) -> Column:
-    if accuracy is None:
-        return F.percentile(x, F.array(*[F.lit(p) for p in probs]))
-    return F.percentile_approx(x, [float(p) for p in probs], accuracy).cast("array<double>")
-
-
 def numeric_summary(
     df: DataFrame, columns: Sequence[str], accuracy: int | None = None
 ) -> DataFrame:
@@ -98,6 +92,15 @@ def numeric_summary(
     sorted values (exact), or come from ``percentile_approx`` when ``accuracy`` is set.
     """
     clean = clean_nan(df.select(*[F.col(f"`{c}`") for c in columns]))
+    shares = [0.25, 0.5, 0.75]
+    exact = exact_quantiles(clean, columns, shares) if accuracy is None else {}
+
+    def quartiles(c: str) -> Column:
+        if accuracy is not None:
+            return F.percentile_approx(_numeric(clean, c), shares, accuracy).cast("array<double>")
+        found = exact.get((None, c), (0, None))[1] or [None] * 3
+        return F.array(*(F.lit(q).cast("double") for q in found))
+
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         x = _numeric(clean, c)
@@ -107,7 +110,7 @@ def numeric_summary(
             F.stddev_samp(x).alias(f"_std{i}"),
             F.min(x).alias(f"_min{i}"),
             F.max(x).alias(f"_max{i}"),
-            _quantile_expr(x, [0.25, 0.5, 0.75], accuracy).alias(f"_q{i}"),
+            quartiles(c).alias(f"_q{i}"),
         ]
     one = clean.agg(*aggs)
     per_col = F.array(
@@ -179,16 +182,16 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
             F.min(x).alias(f"_lo{i}"),
             F.max(x).alias(f"_hi{i}"),
             F.avg(x).alias(f"_mean{i}"),
-            F.percentile(x, F.lit(0.5)).alias(f"_med{i}"),
         ]
     first = clean.agg(*aggs).collect()[0]
+    medians = exact_quantiles(clean, columns, [0.5])
     for i, c in enumerate(columns):
         lo, hi = first[f"_lo{i}"], first[f"_hi{i}"]
         if lo is None:
             continue
         if lo == hi:
             lo, hi = lo - 0.5, hi + 0.5
-        stats_rows.append((c, i, float(lo), float(hi), first[f"_mean{i}"], first[f"_med{i}"]))
+        stats_rows.append((c, i, float(lo), float(hi), first[f"_mean{i}"], medians[None, c][1][0]))
     if not stats_rows:
         return df.sparkSession.createDataFrame(
             [], "column string, bin int, lower double, upper double, n bigint, mean double, median double"
@@ -225,16 +228,6 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
     )
 
 
-def _quartiles(clean: DataFrame, columns: Sequence[str], group: str | None) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(columns):
-        x = _numeric(clean, c)
-        aggs += [F.count(x).alias(f"_n{i}"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}")]
-    if group is None:
-        return clean.agg(*aggs)
-    return clean.groupBy(group).agg(*aggs)
-
-
 def _fence_map(values: dict[tuple, float]) -> Column:
     """A literal map from ``"group|column"`` to a number, for row-wise lookups."""
     items = []
@@ -255,15 +248,13 @@ def box_stats(
     counts values beyond them. A column without values gives ``n`` 0 and NULLs.
     """
     clean = clean_nan(df.select(*([group] if group else []), *[F.col(f"`{c}`") for c in columns]))
-    quart = _quartiles(clean, columns, group).collect()
+    quartiles = exact_quantiles(clean, columns, [0.25, 0.5, 0.75], group)
     fences: dict[tuple, tuple] = {}
     base_rows = []
-    for r in quart:
-        g = r[group] if group else None
+    for g in sorted({g for g, _ in quartiles}, key=str) if group else [None]:
         for i, c in enumerate(columns):
-            q = r[f"_q{i}"]
-            n = r[f"_n{i}"]
-            if q is None or n == 0:
+            n, q = quartiles.get((g, c), (0, None))
+            if q is None:
                 base_rows.append((g, c, i, n, None, None, None, None, None, None))
                 continue
             q1, med, q3 = (float(v) for v in q)
@@ -336,12 +327,9 @@ def box_outliers(
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every unordered pair, over rows where both are present.
 
-    Each row is unpivoted into one ``(pair, x, y)`` entry per column pair and one
-    grouped aggregate computes, per pair, the pair count, the correlation and the
-    pair-restricted variances. Partial aggregation runs before the shuffle, so only
-    one small buffer per pair and task crosses the network, and the generated code
-    stays the same size however many columns there are. ``r`` is NULL for fewer than
-    two pairs or a column constant over them, and is clamped to [-1, 1].
+    One aggregate without keys holds the sums of every pair, so a row is read once and stays one
+    row. ``r`` is NULL for fewer than two pairs or a column constant over them, and is clamped
+    to [-1, 1].
     """
     pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1, len(columns))]
     if not pairs:
@@ -349,43 +337,23 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             [], "column_x string, column_y string, n_pairs bigint, r double, pos_x int, pos_y int"
         )
     clean = clean_nan(df.select(*[F.col(f"`{c}`") for c in columns]))
-    entries = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(k).alias("k"),
-                    _numeric(clean, columns[i]).cast("double").alias("x"),
-                    _numeric(clean, columns[j]).cast("double").alias("y"),
-                )
-                for k, (i, j) in enumerate(pairs)
-            ]
-        )
-    )
-    long = clean.select(entries.alias("e")).select("e.k", "e.x", "e.y")
-    x, y = F.col("x"), F.col("y")
-    both = x.isNotNull() & y.isNotNull()
-    stats = long.groupBy("k").agg(
-        F.count_if(both).alias("n_pairs"),
-        F.corr(x, y).alias("_r"),
-        F.var_samp(F.when(both, x)).alias("_vx"),
-        F.var_samp(F.when(both, y)).alias("_vy"),
-    )
-
-    def pick(values: list) -> Column:
-        return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("k") + 1)
-
-    r = F.when(
-        (F.col("n_pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r"))),
-    )
-    return stats.select(
-        pick([columns[i] for i, _ in pairs]).alias("column_x"),
-        pick([columns[j] for _, j in pairs]).alias("column_y"),
-        F.col("n_pairs").cast("bigint").alias("n_pairs"),
-        r.alias("r"),
-        pick([i for i, _ in pairs]).cast("int").alias("pos_x"),
-        pick([j for _, j in pairs]).cast("int").alias("pos_y"),
-    )
+    aggs = []
+    for k, (i, j) in enumerate(pairs):
+        x, y = _numeric(clean, columns[i]), _numeric(clean, columns[j])
+        both = x.isNotNull() & y.isNotNull()
+        aggs += [
+            F.count_if(both).alias(f"_n{k}"), F.corr(x, y).alias(f"_r{k}"),
+            *(f(F.when(both, v)).alias(f"_{name}{k}") for v, side in ((x, "x"), (y, "y")) for f, name in ((F.min, f"lo{side}"), (F.max, f"hi{side}"))),
+        ]
+    entries = []
+    for k, (i, j) in enumerate(pairs):
+        varies = (F.col(f"_lox{k}") < F.col(f"_hix{k}")) & (F.col(f"_loy{k}") < F.col(f"_hiy{k}"))
+        r = F.when((F.col(f"_n{k}") >= 2) & varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"_r{k}"))))
+        entries.append(F.struct(
+            F.lit(columns[i]).alias("column_x"), F.lit(columns[j]).alias("column_y"), F.col(f"_n{k}").cast("bigint").alias("n_pairs"),
+            r.alias("r"), F.lit(i).alias("pos_x"), F.lit(j).alias("pos_y"),
+        ))
+    return clean.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
 def top_correlations(matrix: DataFrame, k: int = 10, both_orders: bool = False) -> DataFrame:
