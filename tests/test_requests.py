@@ -2,6 +2,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import request_rules as rules
 from vitalspark.functions.columns import REQUEST_FEATURES
@@ -181,3 +182,18 @@ def test_long_digits_in_strings_stay_whole(spark):
     df = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
     got = {r.request_id: json.loads(r.record) for r in val.read_records(df).collect()}
     assert got == {0: values[0], 1: values[1], 2: {"s": '"' + long, "x": 1 / 3}}
+
+
+@pytest.mark.parametrize(
+    "number,value",
+    [
+        ("1" + "0" * 1200 + "e-1199", 10.0), ("0." + "0" * 1200 + "25e1202", 25.0), ("-" + "7" * 1500 + "E-1499", -7.777777777777778),
+        ("0" + "." + "0" * 1500 + "e5", 0.0), ("5" * 1100 + "e-" + "9" * 30, 0.0), ("3" + "0" * 450 + ".5e-450", 3.0),
+    ],
+)
+def test_numbers_of_any_length_with_an_exponent(spark, number, value):
+    body = f'{{"{"8" * 500}e5": "{"9" * 500}e-500", "x": [{number}, 12]}}'
+    df = spark.createDataFrame([(body,)], "body string").select(val.parse(F.col("body")).alias("v"))
+    found = df.selectExpr("variant_get(v, '$.x[0]', 'double')", "variant_get(v, '$.x[1]', 'int')", f"variant_get(v, '$.{'8' * 500}e5', 'string')").first()
+    assert found[0] == pytest.approx(value)
+    assert found[1:] == (12, "9" * 500 + "e-500")

@@ -1,3 +1,4 @@
+import dataclasses
 import glob
 import os
 import shutil
@@ -63,19 +64,18 @@ def test_push_stream_boundaries_restart_and_replay(spark, odd):
     run()
     _arrive(files[2:], incoming)
     run()
-    latest = pushes.VersionedTable(spark, sinks.latest).read().select(*schema.names)
+    latest = sinks.read_latest(spark).select(*schema.names)
     oracle.assert_same(latest, con, pushes.PUSH_MEASUREMENTS_STREAM_SQL)
     oracle.assert_same(sinks.read_history(spark, schema), con, pushes.PUSH_OFFLINE_HISTORY_SQL)
     quarantined = sinks.read_quarantine(spark, schema).count()
     assert quarantined == spark.read.parquet(source).where("patient_id is null").count()
 
     # A micro-batch handled again writes nothing twice.
-    versions = len(pushes.VersionedTable(spark, sinks.latest).commits())
     some = spark.read.parquet(source)
     sinks.handle(some, 0)
-    assert len(pushes.VersionedTable(spark, sinks.latest).commits()) == versions
-    history_rows = sinks.read_history(spark, schema).count()
+    history_rows, latest_rows = sinks.read_history(spark, schema).count(), spark.read.parquet(sinks.latest).count()
     sinks.handle(some, 0)
+    assert spark.read.parquet(sinks.latest).count() == latest_rows
     assert sinks.read_history(spark, schema).count() == history_rows
 
 
@@ -101,7 +101,7 @@ def test_late_push_never_replaces_newer(spark):
     # The newer row arrives first, the late one in the next micro-batch.
     sinks.handle(df.where("Glucose = 100"), 0)
     sinks.handle(df.where("Glucose <> 100 or patient_id is null"), 1)
-    got = {r.patient_id: r for r in pushes.VersionedTable(spark, sinks.latest).read().collect()}
+    got = {r.patient_id: r for r in sinks.read_latest(spark).collect()}
     assert set(got) == {1, 2}
     assert got[1].Glucose == 100
     assert got[2].BMI is None and got[2].DiabetesPedigreeFunction is None
@@ -167,11 +167,12 @@ def test_append_prediction_batch_matches_sql(spark, data_dir, which):
     store = tempfile.mkdtemp(prefix="history-") + "/h"
     df = monitoring.append_prediction_batch(spark, root, store)
     oracle.assert_same(df, oracle.duck(root), monitoring.APPEND_PREDICTION_BATCH_SQL)
-    # The CSV copy holds every write: the whole log, then the rerun batch.
-    log = spark.read.parquet(root + "/prediction_log.parquet")
-    newest = log.agg(F.max("batch_id")).first()[0]
-    csv = spark.read.option("header", True).csv(f"{store}/csv")
-    assert csv.count() == log.count() + log.where(F.col("batch_id") == newest).distinct().count()
+    assert spark.read.option("header", True).csv(f"{store}/csv").count() == df.count()
+    # One batch is read from its own folder.
+    newest = df.agg(F.max("batch_id")).first()[0]
+    one = monitoring.open_history(spark, store).read([newest])
+    assert one.count() == df.where(F.col("batch_id") == newest).count()
+    assert "PartitionFilters: [isnotnull(_batch" in one._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -189,7 +190,7 @@ def test_lookup_stream_uses_new_values_after_restart(spark):
     requests = spark.sql("SELECT * FROM VALUES (1L, 'a'), (NULL, 'b'), (2L, 'c') AS t(patient_id, tag)")
     work = tempfile.mkdtemp(prefix="lookups-")
     pushed = pushes.PushSinks.under(f"{work}/pushes")
-    sinks = lookups.LookupSinks.under(f"{work}/lookups", pushed.latest)
+    sinks = lookups.LookupSinks.under(f"{work}/lookups", pushed)
 
     def arrive(path):
         requests.coalesce(1).write.mode("append").parquet(path)
@@ -207,3 +208,13 @@ def test_lookup_stream_uses_new_values_after_restart(spark):
     sinks.handle(requests, 1)  # a replayed micro-batch takes the place of its first run
     arrive(f"{work}/requests")
     assert found() == ([0, 200, 200], 9)
+
+
+def test_latest_values_are_merged_now_and_then(spark, odd):
+    pushed = spark.read.parquet(f"{odd}/measurement_pushes.parquet")
+    folder = tempfile.mkdtemp(prefix="merged-")
+    sinks = dataclasses.replace(pushes.PushSinks.under(folder), merge_every=2)
+    for i in range(5):
+        sinks.handle(pushed.where(F.pmod(F.xxhash64("created"), F.lit(5)) == i), i)
+    assert sinks.merged_through(spark) == 3
+    oracle.assert_same(sinks.read_latest(spark).select(*pushed.columns), oracle.duck(odd), pushes.PUSH_MEASUREMENTS_STREAM_SQL)

@@ -27,11 +27,35 @@ def _path(key: str) -> str:
 
 #: Follows a body while it is parsed, so that text after its first value is noticed.
 _END = "end of body 7d1f4c52"
-#: 400 digits are beyond any double, and beyond its precision after a point. An exponent
-#: could bring the value back into range, so numbers with one stay as they are.
+#: 400 digits are beyond any double, and beyond its precision after a point. Numbers with an
+#: exponent, which could bring the value back into range, are scaled instead.
 _LONG_DIGITS = r"([0-9]{400})[0-9]++(?!(?:[.][0-9]*+)?[eE])"
 
 
+#: A number with an exponent, as JSON writes it without its sign.
+_SCIENTIFIC = r"^(0|[1-9][0-9]*)([.][0-9]+)?[eE][+-]?[0-9]+$"
+
+
+def _scaled(number: Column) -> Column:
+    """A number with an exponent as its first 400 digits after the point, with the exponent that fits."""
+    whole, part, exponent = (
+        F.regexp_extract(number, p, 1) for p in ("^([0-9]+)", "[.]([0-9]+)", "[eE]([+-]?[0-9]+)$")
+    )
+    digits = F.regexp_replace(F.concat(whole, part), "^0+", "")
+    zeros = F.length(whole) + F.length(part) - F.length(digits)
+    # an exponent beyond a long is as good as one that is far out of range
+    power = F.coalesce(exponent.try_cast("bigint"), F.when(exponent.startswith("-"), -(10**9)).otherwise(10**9)) + F.length(whole) - zeros
+    power = F.greatest(F.lit(-99_999), F.least(F.lit(99_999), power))
+    return F.when(digits == "", F.lit("0")).otherwise(F.concat(F.lit("0."), F.substring(digits, 1, 400), F.lit("e"), power.cast("string")))
+
+
+def _scale_numbers(text: Column) -> Column:
+    """JSON text outside strings, with its very long numbers that have an exponent shortened."""
+    tokens = F.regexp_extract_all(text, F.lit(r"([0-9][0-9.]*(?:[eE][+-]?[0-9]+)?|[^0-9]+)"), F.lit(1))
+    short = F.transform(tokens, lambda t: F.when((F.length(t) > 400) & t.rlike(_SCIENTIFIC), _scaled(t)).otherwise(t))
+    return F.array_join(short, "")
+
+
 def _shorten_numbers(body: Column) -> Column:
     """``body`` with long runs of digits cut in its numbers, not in its strings and keys.
 
@@ -40,9 +64,9 @@ def _shorten_numbers(body: Column) -> Column:
     """
     plain = F.replace(F.replace(body, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
     parts = F.transform(
-        F.split(plain, '"'), lambda t, i: F.when(i % 2 == 0, F.regexp_replace(t, _LONG_DIGITS, "$1")).otherwise(t)
+        F.split(plain, '"'), lambda t, i: F.when(i % 2 == 0, F.regexp_replace(_scale_numbers(t), _LONG_DIGITS, "$1")).otherwise(t)
     )
-    return F.when(body.rlike(_LONG_DIGITS), F.array_join(parts, '"')).otherwise(body)
+    return F.when(body.rlike("[0-9]{400}"), F.array_join(parts, '"')).otherwise(body)
 
 
 def parse(body: Column) -> Column:

@@ -235,9 +235,8 @@ def append_prediction_batch(spark: SparkSession, root: str, store: str | None =
     """
     log = _log(spark, root)
     history = open_history(spark, store)
-    batch_ids = sorted(r[0] for r in log.select("batch_id").distinct().collect())
-    history.append(log, batch_ids)
-    history.append(rerun_of_newest_batch(log), batch_ids[-1:])
+    history.append(log)
+    history.append(rerun_of_newest_batch(log))
     return history.read()
 
 

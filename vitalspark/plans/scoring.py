@@ -175,9 +175,9 @@ def batch_predict(
     stored.write.mode("errorifexists").option("header", True).csv(f"{batch_path}/csv")
 
     history = PartitionedHistory(spark, history_store or f"{folder}/history")
-    if not history.commits():
+    if history.read() is None:
         history.append(read_table(spark, root, "prediction_log"))
-    history.append(stored, [bid])
+    history.append(stored)
     report = history_stats(history.read()).collect()[0].asDict()
     spark.createDataFrame([report]).coalesce(1).write.mode("errorifexists").json(f"{batch_path}/history_report")
     return stored

@@ -1,7 +1,7 @@
 """The lookup stream: each arriving request gets its patient's current feature values.
 
 The values come from the latest-value table that the push stream keeps up to date. Every
-micro-batch reads the table's newest version when it runs, so values pushed meanwhile are used
+micro-batch reads the table as it is when it runs, so values pushed meanwhile are used
 without a restart. Results go to a folder named by the micro-batch id (see ``sinks``), so a
 replay writes nothing twice.
 """
@@ -17,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark.functions.columns import REQUEST_FEATURES
 from vitalspark.session import job_folder, read_table
-from vitalspark.sources.store import VersionedTable
-from vitalspark.streaming.pushes import PUSH_MEASUREMENTS_STREAM_SQL, run_push_stream
+from vitalspark.streaming.pushes import PUSH_MEASUREMENTS_STREAM_SQL, PushSinks, run_push_stream
 from vitalspark.streaming.sinks import parquet_stream, read_micro_batches, write_micro_batch
 
 
@@ -36,21 +35,19 @@ def add_latest_values(requests: DataFrame, latest: DataFrame | None) -> DataFram
 
 @dataclass(frozen=True)
 class LookupSinks:
-    """Folder of the results, the stream's checkpoint, and the latest-value table to read."""
+    """Folder of the results, the stream's checkpoint, and the push stream whose values to use."""
 
     results: str
     checkpoint: str
-    latest: str
+    pushes: PushSinks
 
     @classmethod
-    def under(cls, folder: str, latest: str) -> LookupSinks:
+    def under(cls, folder: str, pushes: PushSinks) -> LookupSinks:
         folder = folder.rstrip("/")
-        return cls(f"{folder}/results", f"{folder}/_checkpoint", latest)
+        return cls(f"{folder}/results", f"{folder}/_checkpoint", pushes)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, self.latest)
-        newest = table.latest()
-        write_micro_batch(add_latest_values(batch, newest and table.read(newest.version)), self.results, batch_id)
+        write_micro_batch(add_latest_values(batch, self.pushes.read_latest(batch.sparkSession)), self.results, batch_id)
 
     def read(self, spark: SparkSession, requests: T.StructType) -> DataFrame:
         """All results so far; ``requests`` is the schema of the requests."""
@@ -72,7 +69,7 @@ def stream_latest_lookup(
     """Current values for every request of the scoring spine, after all pushes have arrived."""
     folder = folder or job_folder(spark, "lookup_stream")
     pushed = run_push_stream(spark, root, f"{folder}/pushes")
-    sinks = LookupSinks.under(folder, pushed.latest)
+    sinks = LookupSinks.under(folder, pushed)
     requests = parquet_stream(spark, f"{root.rstrip('/')}/scoring_spine.parquet", files_per_trigger)
     start_lookup_stream(requests, sinks).awaitTermination()
     return sinks.read(spark, read_table(spark, root, "scoring_spine").schema)

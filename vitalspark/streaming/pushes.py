@@ -5,13 +5,13 @@ One streaming query reads the pushes and hands each micro-batch to ``PushSinks``
 
 * rows without ``patient_id`` go to the quarantine folder and nowhere else;
 * every other row is appended to the offline history, once per source row;
-* the newest row per patient of the micro-batch is merged into the latest-value
-  table, where the greatest ``event_timestamp``, then ``created``, wins, so a late
-  row never replaces a newer one.
+* the newest row per patient of the micro-batch is added to the latest-value table. Its
+  readers take the row with the greatest ``event_timestamp``, then ``created``, so a
+  late row never replaces a newer one.
 
-Each sink is keyed by the micro-batch id (see ``sinks``), and the latest-value table
-records the last merged micro-batch id in its commit, so a replayed micro-batch
-writes nothing twice. Progress lives in the query's checkpoint folder: a stopped
+A micro-batch so writes in proportion to its own rows. Now and then the rows of many
+micro-batches are merged into one row per patient. Each sink is keyed by the micro-batch id
+(see ``sinks``), so a replayed micro-batch writes nothing twice. Progress lives in the query's checkpoint folder: a stopped
 query started again with the same folder continues where it stopped. Because the
 merge keeps the maximum, the result does not depend on where the micro-batch
 boundaries fall.
@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalspark.operators.latest import latest_per_key, merge_latest
 from vitalspark.session import job_folder, read_table
 from vitalspark.sources.store import VersionedTable
-from vitalspark.streaming.sinks import parquet_stream, read_micro_batches, write_micro_batch
+from vitalspark.streaming.sinks import BATCH_COLUMN, parquet_stream, read_micro_batches, write_micro_batch
 
 PUSH_KEYS = ["patient_id"]
 PUSH_ORDER = ["event_timestamp", "created"]
@@ -43,6 +44,8 @@ class PushSinks:
     latest: str
     quarantine: str
     checkpoint: str
+    #: Micro-batches after which the latest values are merged.
+    merge_every: int = 100
 
     @classmethod
     def under(cls, folder: str) -> PushSinks:
@@ -50,9 +53,21 @@ class PushSinks:
         return cls(f"{folder}/history", f"{folder}/latest", f"{folder}/quarantine", f"{folder}/_checkpoint")
 
     def merged_through(self, spark: SparkSession) -> int:
-        """Id of the last micro-batch merged into the latest-value table (-1 if none)."""
-        last = VersionedTable(spark, self.latest).latest()
-        return -1 if last is None else int(last.meta.get("micro_batch", -1))
+        """Id of the last micro-batch merged into one row per patient (-1 if none)."""
+        last = VersionedTable(spark, f"{self.latest}_merged").latest()
+        return -1 if last is None else int(last.meta["micro_batch"])
+
+    def read_latest(self, spark: SparkSession) -> DataFrame | None:
+        """The latest-value table: one row per patient; None before the first push."""
+        through = self.merged_through(spark)
+        try:
+            rows = spark.read.parquet(self.latest).where(F.col(BATCH_COLUMN) > through).drop(BATCH_COLUMN)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
+        merged = VersionedTable(spark, f"{self.latest}_merged").read() if through >= 0 else None
+        return merge_latest(merged, rows, PUSH_KEYS, PUSH_ORDER)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Route one micro-batch to the three sinks."""
@@ -63,12 +78,9 @@ class PushSinks:
             write_micro_batch(rows.where(~keyed), self.quarantine, batch_id)
             accepted = rows.where(keyed)
             write_micro_batch(accepted, self.history, batch_id)
-            if batch_id > self.merged_through(spark):
-                table = VersionedTable(spark, self.latest)
-                current = table.read() if table.latest() is not None else None
-                newest = latest_per_key(accepted, PUSH_KEYS, PUSH_ORDER)
-                merged = merge_latest(current, newest, PUSH_KEYS, PUSH_ORDER)
-                table.write(merged, meta={"micro_batch": batch_id})
+            write_micro_batch(latest_per_key(accepted, PUSH_KEYS, PUSH_ORDER), self.latest, batch_id)
+            if batch_id >= self.merged_through(spark) + self.merge_every:
+                VersionedTable(spark, f"{self.latest}_merged").write(self.read_latest(spark), {"micro_batch": batch_id})
         finally:
             rows.unpersist()
 
@@ -107,10 +119,8 @@ def push_measurements_stream(spark: SparkSession, root: str, folder: str | None
     """The latest-value table after streaming every pushed measurement."""
     schema = read_table(spark, root, "measurement_pushes").schema
     sinks = run_push_stream(spark, root, folder)
-    table = VersionedTable(spark, sinks.latest)
-    if table.latest() is None:
-        return spark.createDataFrame([], schema)
-    return table.read().select(*schema.names)
+    latest = sinks.read_latest(spark)
+    return spark.createDataFrame([], schema) if latest is None else latest.select(*schema.names)
 
 
 def push_offline_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
