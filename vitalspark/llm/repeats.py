@@ -4,12 +4,13 @@ A window is a string of ``length`` bytes. The work goes in four steps:
 
 1. Each window is named by its smallest hashed gram. Neighbouring windows mostly share it, so a
    text falls into runs of windows, and equal windows lie in runs of the same name.
-2. Only runs whose name occurs more than once can repeat. Their stretches of text are collected
-   by name, equal stretches counting once, at their first place.
+2. Only runs whose name occurs more than once can repeat. Equal stretches of text under a name
+   are found by 128-bit hashes and count once, at their first place. A stretch that is then alone
+   under its name has only new windows. Text is sent only for the others.
 3. The stretches of some names form shards. Each shard is sorted and transformed by itself; the
    transforms are then merged by refining their interleaving a few bytes at a time. When all
    ``length`` bytes are used, the borders that are left enclose equal windows, and the first of
-   each is new. A stretch that is alone under its name has only new windows.
+   each is new.
 4. In every text, the bytes covered by windows of repeated runs go, except new ones.
 """
 
@@ -160,6 +161,36 @@ def first_windows(stretches: list[bytes], docs: np.ndarray, firsts: np.ndarray,
     return np.stack([docs[stretch], firsts[stretch] + offset[new[breaks]], firsts[stretch] + offset[new[ends]]])
 
 
+def named_runs(texts: DataFrame, hashed: bool) -> DataFrame:
+    """Runs of windows of each text (``doc``, ``text``): ``doc``, ``name`` and ``run``, which packs the
+    first window, the number of further ones and the distance to the gram.
+
+    With ``hashed``, ``low`` and ``high`` are hashes of the stretch of text that a run covers.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = text_bytes(batch.column("text"))
+            number, name, first, last, at = window_runs(data, offsets, LENGTH, GRAM)
+            found = {"doc": batch.column("doc").take(pa.array(number)), "name": name, "run": (first << 16) | ((last - first) << 8) | (at - first)}
+            if hashed:
+                begin, end = offsets[number] + first, offsets[number] + last + LENGTH
+                # inverted bytes stand for other random numbers, so the second hash is independent
+                found |= {"low": RollingHash(data)(begin, end).view(np.int64), "high": RollingHash(~data)(begin, end).view(np.int64)}
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.values()], list(found))
+
+    return texts.mapInArrow(run, "doc bigint, name bigint, run bigint" + (", low bigint, high bigint" if hashed else ""))
+
+
+def distinct_stretches(runs: DataFrame) -> DataFrame:
+    """Equal stretches of one name once, at their first place: ``name``, ``doc``, ``run``."""
+    place = F.expr("cast(doc as decimal(38, 0)) * 1099511627776 + (run >> 16)")
+    first = runs.groupBy("name", "low", "high", F.expr("run & 65535").alias("shape")).agg(F.min(place).alias("place"))
+    return first.selectExpr("name", "shape", "place", "cast(pmod(place, 1099511627776) as bigint) first").selectExpr(
+        "name", "cast((place - first) div 1099511627776 as bigint) doc", "(first << 16) | shape run"
+    )
+
+
 def narrow(stretches: DataFrame, width: int) -> DataFrame:
     """Split stretches by the distance from window to gram, into classes of ``width`` distances.
 
@@ -193,13 +224,13 @@ def earliest(stretches: DataFrame) -> DataFrame:
 
 
 def find_new_windows(stretches: DataFrame, folder: str) -> DataFrame:
-    """New windows among stretches of text: ``doc``, ``first``, ``last``.
+    """New windows among distinct stretches of text: ``doc``, ``first``, ``last``.
 
     Names with more text than one merge takes are split until their stretches are equal or few.
     """
     width, ready = LENGTH - GRAM + 1, []
     while True:
-        stretches = written(earliest(stretches), f"{folder}/stretches-{width}")
+        stretches = written(stretches, f"{folder}/stretches-{width}")
         large = (
             stretches.groupBy("name").agg(F.sum(F.octet_length("stretch")).alias("size"))
             .filter(F.col("size") > MERGE_BYTES // 4)
@@ -209,7 +240,7 @@ def find_new_windows(stretches: DataFrame, folder: str) -> DataFrame:
             break
         ready.append(stretches.join(large, "name", "left_anti"))
         width = (width + 1) // 2
-        stretches = narrow(stretches.join(large, "name", "left_semi"), width)
+        stretches = earliest(narrow(stretches.join(large, "name", "left_semi"), width))
     found = ready[0]
     for more in ready[1:]:
         found = found.unionByName(more)
@@ -261,16 +292,12 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", whole
     folder = job_folder(df.sparkSession, "repeats")
     texts = df.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
 
-    def name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            number, name, first, last, at = window_runs(*text_bytes(batch.column("text")), LENGTH, GRAM)
-            run = (first << 16) | ((last - first) << 8) | (at - first)
-            yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(number)), pa.array(name), pa.array(run)], ["doc", "name", "run"])
-
-    runs = texts.mapInArrow(name_runs, "doc bigint, name bigint, run bigint")
-    repeated = runs.groupBy("name").count().filter("count > 1").select("name")
-    by_text = runs.join(repeated, "name", "left_semi").groupBy("doc")
-    runs = written(by_text.agg(F.collect_list("run").alias("runs"), F.collect_list("name").alias("names")), f"{folder}/runs")
+    repeated = named_runs(texts, hashed=False).groupBy("name").count().filter("count > 1").select("name")
+    runs = written(named_runs(texts, hashed=True).join(repeated, "name", "left_semi"), f"{folder}/runs")
+    distinct = written(distinct_stretches(runs), f"{folder}/distinct")
+    unlike = distinct.groupBy("name").count().filter("count > 1").select("name")
+    settled = distinct.join(unlike, "name", "left_anti").selectExpr("doc", "run >> 16 first", "(run >> 16) + ((run >> 8) & 255) last")
+    open_runs = distinct.join(unlike, "name", "left_semi").groupBy("doc").agg(F.collect_list("run").alias("runs"), F.collect_list("name").alias("names"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -286,11 +313,13 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", whole
                     ["name", "stretch", "at", "doc", "first"],
                 )
 
-    stretches = texts.join(runs, "doc").select("doc", "text", "runs", "names").mapInArrow(
+    stretches = texts.join(open_runs, "doc").select("doc", "text", "runs", "names").mapInArrow(
         cut, "name bigint, stretch binary, at int, doc bigint, first bigint"
     )
-    new = written(find_new_windows(stretches, folder), f"{folder}/new").groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("new"))
-    marks = runs.select("doc", "runs").join(new, "doc", "left")
+    new = written(find_new_windows(stretches, folder), f"{folder}/new").unionByName(settled)
+    marks = runs.groupBy("doc").agg(F.collect_list("run").alias("runs")).join(
+        new.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("new")), "doc", "left"
+    )
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
