@@ -1,49 +1,75 @@
 """Token counts under a unigram vocabulary, computed once per shared word prefix.
 
-Distinct words are visited in sorted order, which walks their trie depth first. The forward
-scores of a prefix (best log probability of any split into pieces, and the pieces used) are
-kept while its words last, so a shared prefix is scored once.
+Distinct words, with the spaces before them, are visited in sorted order, which walks their trie
+depth first. The forward scores of a prefix (best log probability of any split into pieces, and
+the pieces used) are kept while its words last, so a shared prefix is scored once.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from vitalspark.llm.batches import slices
 
-#: Stands before each word in piece vocabularies.
-WORD_MARK = "▁"
-#: Words whose counts a worker keeps; beyond it the memory is emptied and filled anew.
-KEPT_WORDS = 400_000
-#: Text bytes whose words are put in one trie.
+#: Stands for a space in piece vocabularies.
+SPACE = "▁"
+#: Parts of a text that no piece crosses: words with the spaces before them, line breaks, other spaces.
+PARTS = re.compile(r" *[^ \n]+|\n| +")
+#: Parts whose counts a worker keeps; beyond it the memory is emptied and filled anew.
+KEPT_PARTS = 400_000
+#: Text bytes whose parts are put in one trie.
 TRIE_BYTES = 8 << 20
 
 
-def piece_scores(model_path: str) -> dict[str, float]:
-    """Log probability of each piece of a sentencepiece file.
+def piece_counts(texts: DataFrame, model: bytes) -> dict[int, int]:
+    """How often a piece model's own splits of a column of texts use each piece.
 
-    Byte-pair files hold merge orders instead of probabilities; there the piece of rank r
-    gets the weight 1 / (r + 1), as word frequencies fall.
+    Every task adds up its texts, and the sum has at most one row for each piece.
     """
-    from sentencepiece import SentencePieceProcessor
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
-    model = SentencePieceProcessor(model_file=model_path)
-    ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    if all(model.get_score(i) == int(model.get_score(i)) for i in ids):
-        total = math.log(sum(1 / (r + 1) for r in range(len(ids))))
-        ranked = sorted(ids, key=lambda i: -model.get_score(i))
-        return {model.id_to_piece(i): -math.log(r + 1) - total for r, i in enumerate(ranked)}
-    return {model.id_to_piece(i): model.get_score(i) for i in ids}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = SentencePieceProcessor(model_proto=shared.value)
+        counts = np.zeros(processor.get_piece_size(), np.int64)
+        for batch in slices(batches, "text"):
+            ids = processor.encode(batch.column("text").drop_null().to_pylist(), num_threads=1)
+            counts += np.bincount(np.fromiter(chain.from_iterable(ids), np.int64), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["piece", "times"])
+
+    found = texts.toDF("text").mapInArrow(run, "piece bigint, times bigint")
+    return dict(map(tuple, found.groupBy("piece").agg(F.sum("times")).collect()))
+
+
+def piece_scores(texts: DataFrame, model: bytes) -> dict[str, float]:
+    """Log probability of each piece of a sentencepiece model.
+
+    Byte-pair models hold merge orders instead of probabilities. There a piece is as probable as
+    it is frequent in ``texts``, a column of all texts; one never used counts as half a use.
+    """
+    processor = SentencePieceProcessor(model_proto=model)
+    ids = [i for i in range(processor.get_piece_size()) if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))]
+    scores = {i: processor.get_score(i) for i in ids}
+    if all(score == int(score) for score in scores.values()):
+        times = piece_counts(texts, model)
+        total = math.log(sum(times.get(i, 0.5) for i in ids))
+        scores = {i: math.log(times.get(i, 0.5)) - total for i in ids}
+    return {processor.id_to_piece(i): score for i, score in scores.items()}
 
 
 class UnigramCounter:
-    """Counts the pieces in the most probable split of words.
+    """Counts the pieces in the most probable split of parts of texts.
 
     Among splits of equal probability the one with fewer pieces counts. A character outside the
     vocabulary counts as its UTF-8 bytes, each less probable than any piece.
@@ -55,13 +81,13 @@ class UnigramCounter:
         self.byte_score = min(scores.values(), default=0.0) - 10.0
         self.known: dict[str, int] = {}
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Store the counts of new words."""
+    def learn(self, parts: Iterable[str]) -> None:
+        """Store the counts of new parts."""
         scores, longest = self.scores, self.longest
         previous = ""
         forward: list[tuple[float, int]] = [(0.0, 0)]
-        for word in sorted(words):
-            marked = WORD_MARK + word
+        for part in sorted(parts):
+            marked = part.replace(" ", SPACE)
             shared, most = 0, min(len(previous), len(marked))
             while shared < most and previous[shared] == marked[shared]:
                 shared += 1
@@ -76,16 +102,16 @@ class UnigramCounter:
                         score, used = forward[start]
                         best = max(best, (score + piece, used - 1))
                 forward.append(best)
-            self.known[word] = -forward[-1][1]
+            self.known[part] = -forward[-1][1]
             previous = marked
 
     def count(self, texts: list[str | None]) -> tuple[list[int], list[int]]:
         """Words and tokens of each text."""
-        split = [t.split() if t else [] for t in texts]
-        if len(self.known) > KEPT_WORDS:
+        split = [PARTS.findall(" " + t) if t else [] for t in texts]
+        if len(self.known) > KEPT_PARTS:
             self.known.clear()
         self.learn(set().union(*split) - self.known.keys())
-        return [len(w) for w in split], [sum(map(self.known.__getitem__, w)) for w in split]
+        return [len(t.split()) if t else 0 for t in texts], [sum(map(self.known.__getitem__, w)) for w in split]
 
 
 @lru_cache(1)
@@ -99,12 +125,14 @@ def count_tokens(
 ) -> DataFrame:
     """Words and tokens of every whole text: ``key``, ``n_words``, ``n_tokens``.
 
-    Words are separated by white space. Null, empty and blank texts count 0. ``model_path``
-    is a sentencepiece file on the driver, by default ``piece_bpe_32k.model`` in the folder that
-    TOKENIZER_DIR names; tasks get its pieces.
+    Words are separated by white space, which has tokens too. Null and empty texts count 0.
+    ``model_path`` is a sentencepiece file on the driver, by default ``piece_bpe_32k.model`` in the
+    folder that TOKENIZER_DIR names; tasks get its pieces. If it has no probabilities, they are
+    taken from all texts first.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    scores = df.sparkSession.sparkContext.broadcast(tuple(piece_scores(path).items()))
+    with open(path, "rb") as file:
+        scores = df.sparkSession.sparkContext.broadcast(tuple(piece_scores(df.select(text), file.read()).items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = load(scores.value)
