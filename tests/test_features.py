@@ -139,6 +139,26 @@ def test_materialize_incremental_equals_one_shot(spark, sf001, tmp_path):
     assert oracle.rows_of_spark(store.read()) == oracle.rows_of_spark(oneshot.read())
 
 
+def test_runs_at_the_same_time_keep_each_others_rows(spark, tmp_path, monkeypatch):
+    from vitalspark.operators.materialize import LatestValueStore
+
+    day = lambda d: dt.datetime(2025, 1, d)
+    rows = lambda *r: spark.createDataFrame(r, "k long, t timestamp_ntz, v long")
+    one, two = (LatestValueStore(spark, str(tmp_path / "lv"), ["k"], "t") for _ in range(2))
+    one.materialize(rows((1, day(1), 10), (2, day(1), 10)), day(1))
+    write = one.table.write
+
+    def late(*args, **named):
+        monkeypatch.setattr(one.table, "write", write)
+        two.materialize(rows((2, day(3), 12), (3, day(3), 12)), day(3))
+        return write(*args, **named)
+
+    monkeypatch.setattr(one.table, "write", late)
+    one.materialize(rows((1, day(2), 11), (2, day(2), 11)), day(2))
+    assert {r.k: r.v for r in one.read().collect()} == {1: 11, 2: 12, 3: 12}
+    assert one.last_end() == day(3)
+
+
 def test_training_set_versions_stay_readable(spark, sf001, tmp_path):
     store = str(tmp_path / "ds")
     first = features.build_training_set(spark, sf001, store=store)

@@ -4,7 +4,8 @@ Each run reads only the event times since the previous run's end, merges them in
 stored table (per key the greatest event time, then tie-break, wins) and publishes a
 new version together with its end time. A run that fails publishes nothing, and the
 next run continues from the stored end. Because the merge keeps the maximum, running
-the ends one by one gives the same table as one run over the whole range.
+the ends one by one gives the same table as one run over the whole range. Runs at the
+same time start from the same table; the one that ends later merges the other's rows too.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ class LatestValueStore:
 
         Returns False, changing nothing, when ``end`` is not after the stored end.
         """
-        previous = self.last_end()
+        known = self.table.commits()
+        previous = dt.datetime.fromisoformat(known[-1].meta["end"]) if known else None
         if previous is not None and end <= previous:
             return False
         if previous is None:
@@ -57,7 +59,19 @@ class LatestValueStore:
             current = None
         else:
             rows = rows_in_time_range(source, self.time_col, previous, end, start_inclusive=False)
-            current = self.read()
-        merged = merge_latest(current, rows, self.keys, [self.time_col, *self.tiebreak])
-        self.table.write(merged, meta={"end": end.isoformat(), "start": (previous or end - self.first_window).isoformat()})
-        return True
+            current = self.read(known[-1].version)
+        order = [self.time_col, *self.tiebreak]
+        start = previous or end - self.first_window
+        seen = {c.version for c in known}
+        rows = merge_latest(current, rows, self.keys, order)
+        while True:
+            mine = self.table.write(rows, meta={"end": end.isoformat(), "start": start.isoformat()})
+            seen.add(mine.version)
+            others = [c for c in self.table.commits() if c.version not in seen]
+            if not others:
+                return True
+            rows = self.read(mine.version)
+            for other in others:
+                rows = merge_latest(rows, self.read(other.version), self.keys, order)
+                end = max(end, dt.datetime.fromisoformat(other.meta["end"]))
+                seen.add(other.version)

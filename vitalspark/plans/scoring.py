@@ -118,7 +118,8 @@ def batch_predict(
 ) -> DataFrame:
     """The daily batch scoring job.
 
-    1. Materialize the latest-value table up to ``end``.
+    1. Materialize the latest-value table up to ``end``. Of rows with equal times the one
+       with the greatest feature values counts, compared in alphabetical order of the features.
     2. Take the ``n`` highest patient ids whose latest row is complete for the model
        (an error when there is none).
     3. Score them with the newest (or pinned) model version and stamp the batch with
@@ -139,17 +140,18 @@ def batch_predict(
     model.require_coefficients()
     feats = list(model.feature_names)
 
+    ties = ["created", *FIT_FEATURES]
     latest = LatestValueStore(
         spark,
         latest_store or f"{folder}/latest_values",
         ["patient_id"],
         "event_timestamp",
-        ["created"],
+        ties,
         first_window=TWO_DAYS,
     )
     latest.materialize(meas, end)
     if latest.last_end() > end:  # the table has moved on: take the values as they stood
-        table = latest_in_range(meas, ["patient_id"], "event_timestamp", ["created"], end - TWO_DAYS, end)
+        table = latest_in_range(meas, ["patient_id"], "event_timestamp", ties, end - TWO_DAYS, end)
     else:
         table = rows_in_time_range(latest.read(), "event_timestamp", end - TWO_DAYS, end)
     chosen = table.where(all_present(table, feats)).orderBy(F.col("patient_id").desc()).limit(n)
