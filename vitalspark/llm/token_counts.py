@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -35,16 +36,22 @@ TRIE_BYTES = 8 << 20
 def piece_counts(texts: DataFrame, model: bytes) -> dict[int, int]:
     """How often a piece model's own splits of a column of texts use each piece.
 
-    Every task adds up its texts, and the sum has at most one row for each piece.
+    Every task splits each distinct part of a slice once, and the sum has at most one row for each piece.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=shared.value)
         counts = np.zeros(processor.get_piece_size(), np.int64)
-        for batch in slices(batches, "text"):
-            ids = processor.encode(batch.column("text").drop_null().to_pylist(), num_threads=1)
-            counts += np.bincount(np.fromiter(chain.from_iterable(ids), np.int64), minlength=len(counts))
+        for batch in slices(batches, "text", TRIE_BYTES):
+            texts = batch.column("text").drop_null().to_pylist()
+            parts = Counter(chain.from_iterable(PARTS.findall(" " + t) for t in texts if t))
+            # the model puts a space first by itself; behind a line break a part stays as it is
+            own = [len(p) > 1 and p[0] == " " for p in parts]
+            ids = processor.encode([p[1:] if o else "\n" + p for p, o in zip(parts, own)], num_threads=1)
+            ids = [i if o else i[2:] for i, o in zip(ids, own)]
+            times = np.repeat(np.fromiter(parts.values(), np.int64, len(parts)), [len(i) for i in ids])
+            counts += np.bincount(np.fromiter(chain.from_iterable(ids), np.int64), times, len(counts)).astype(np.int64)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["piece", "times"])
 
