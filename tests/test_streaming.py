@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import oracle
 from vitalspark.plans import monitoring
 from vitalspark.plans import requests as batch_requests
-from vitalspark.streaming import lookups, pushes
+from vitalspark.streaming import lookups, pushes, risk_changes
 from vitalspark.streaming import requests as request_stream
 from vitalspark.streaming.sinks import parquet_stream
 
@@ -218,3 +218,25 @@ def test_latest_values_are_merged_now_and_then(spark, odd):
         sinks.handle(pushed.where(F.pmod(F.xxhash64("created"), F.lit(5)) == i), i)
     assert sinks.merged_through(spark) == 3
     oracle.assert_same(sinks.read_latest(spark).select(*pushed.columns), oracle.duck(odd), pushes.PUSH_MEASUREMENTS_STREAM_SQL)
+
+
+def test_risk_changes_stay_current(spark, odd):
+    """After every micro-batch the list equals that of all pushes so far, in any order of arrival."""
+    source, registry = f"{odd}/measurement_pushes.parquet", spark.read.parquet(f"{odd}/model_registry.parquet")
+    work = tempfile.mkdtemp(prefix="risk-")
+    incoming = f"{work}/incoming"
+    files = _split_into_files(spark, source, incoming, 4)
+    con = oracle.duck(odd)
+    for arrived in (files[3:], files[1:3], files[:1]):
+        _arrive(arrived, incoming)
+        sinks = risk_changes.RiskSinks.under(f"{work}/sinks", registry)
+        risk_changes.start_risk_stream(parquet_stream(spark, incoming, files_per_trigger=1), sinks).awaitTermination()
+        con.execute(f"CREATE OR REPLACE VIEW measurement_pushes AS SELECT * FROM read_parquet('{incoming}/*.parquet')")
+        oracle.assert_same(sinks.read(spark), con, risk_changes.STREAM_RISK_CHANGES_SQL)
+    sinks.handle(spark.read.parquet(incoming).where("false"), 9)
+    sinks.handle(spark.read.parquet(source), 10)  # all pushes once more
+    oracle.assert_same(sinks.read(spark), con, risk_changes.STREAM_RISK_CHANGES_SQL)
+
+
+def test_risk_changes_of_the_regular_tables(spark, sf001):
+    oracle.assert_same(risk_changes.stream_risk_changes(spark, sf001), oracle.duck(sf001), risk_changes.STREAM_RISK_CHANGES_SQL)
