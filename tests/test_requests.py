@@ -20,16 +20,16 @@ BODIES = [
     "   ",
     "not json",
     '{"Glucose": NaN, "BMI": 30.1}',
-    '{"Glucose": 148, "BMI": 33.6,',
-    '{"BMI": 33.6, "DiabetesPedigreeFunction": 0.6, "Insulin": 0, "SkinThickness": 35}',
-    '{"Glucose": null, "BMI": 33.6, "DiabetesPedigreeFunction": 0.6, "Insulin": 0, "SkinThickness": 35}',
-    '{"Glucose": "148", "BMI": 33.6, "DiabetesPedigreeFunction": 0.6, "Insulin": 0, "SkinThickness": 35}',
-    '{"Glucose": -5, "BMI": 33.6, "DiabetesPedigreeFunction": 0.6, "Insulin": 0, "SkinThickness": 35}',
-    '{"Glucose": true, "BMI": false, "DiabetesPedigreeFunction": 0.6, "Insulin": 0, "SkinThickness": 35}',
-    '{"Glucose": [1], "BMI": {"a": 1}, "DiabetesPedigreeFunction": 0.6, "Insulin": 0, "SkinThickness": 35}',
-    '{"Glucose": 1e308, "BMI": 33.6, "DiabetesPedigreeFunction": 0.6, "Insulin": 0, "SkinThickness": 35}',
-    '{"glucose": 1, "Glucose ": 2, "BMI": 3, "DiabetesPedigreeFunction": 0.6, "Insulin": 0, "SkinThickness": 35, "x": 1}',
-    '{"Gluc\\u006fse": 150, "BMI": 33.6, "DiabetesPedigreeFunction": 0.6, "Insulin": 0, "SkinThickness": 35}',
+    '{"Glucose": 131, "BMI": 29.8,',
+    '{"BMI": 29.8, "DiabetesPedigreeFunction": 0.45, "Insulin": 70, "SkinThickness": 0}',
+    '{"Glucose": null, "BMI": 29.8, "DiabetesPedigreeFunction": 0.45, "Insulin": 70, "SkinThickness": 0}',
+    '{"Glucose": "131", "BMI": 29.8, "DiabetesPedigreeFunction": 0.45, "Insulin": 70, "SkinThickness": 0}',
+    '{"Glucose": -5, "BMI": 29.8, "DiabetesPedigreeFunction": 0.45, "Insulin": 70, "SkinThickness": 0}',
+    '{"Glucose": true, "BMI": false, "DiabetesPedigreeFunction": 0.45, "Insulin": 70, "SkinThickness": 0}',
+    '{"Glucose": [1], "BMI": {"a": 1}, "DiabetesPedigreeFunction": 0.45, "Insulin": 70, "SkinThickness": 0}',
+    '{"Glucose": 1e308, "BMI": 29.8, "DiabetesPedigreeFunction": 0.45, "Insulin": 70, "SkinThickness": 0}',
+    '{"glucose": 1, "Glucose ": 2, "BMI": 3, "DiabetesPedigreeFunction": 0.45, "Insulin": 70, "SkinThickness": 0, "x": 1}',
+    '{"Gluc\\u006fse": 150, "BMI": 29.8, "DiabetesPedigreeFunction": 0.45, "Insulin": 70, "SkinThickness": 0}',
     "0",
     "false",
     '""',
