@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from vitalspark.llm.toxicity import score_toxicity
 
 
@@ -34,3 +36,15 @@ def test_without_labels(spark):
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
     assert [r.score for r in score_toxicity(docs, labels).collect()] == [0.0, 0.0]
     assert score_toxicity(docs.limit(0), labels.limit(0)).collect() == []
+
+
+def test_only_texts_go_to_python(spark):
+    docs = spark.createDataFrame([(d, t) for d, t, _ in invented(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(d, y) for d, _, y in invented(300)], "doc_id long, toxic int")
+    # Arrow has no type for an interval of months and days, so such a column cannot leave Spark
+    dated = docs.withColumn("age", F.expr("make_interval(1, doc_id % 12)"))
+    rows = score_toxicity(dated, labels, whole=True).selectExpr("row.doc_id", "row.text", "string(row.age) age", "score").collect()
+    alone = {r.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
+    assert {r.doc_id: r.score for r in rows} == alone
+    given = dated.selectExpr("doc_id", "text", "string(age) age").collect()
+    assert sorted((r.doc_id, r.text, r.age) for r in rows) == sorted(map(tuple, given))

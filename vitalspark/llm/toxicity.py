@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from vitalspark.llm.batches import PUNCTUATION, RollingHash, slices, text_bytes, word_spans
 from vitalspark.session import job_folder
@@ -136,28 +136,25 @@ def score_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     labelled = spark.read.parquet(f"{folder}/labelled")
     lexicon = spark.sparkContext.broadcast(learn_lexicon(labelled.filter("part < 10")))
 
-    def describe(table: DataFrame) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                values = features(batch.column("text"), *lexicon.value)
-                offsets = pa.array(np.arange(0, values.size + 1, FEATURES, dtype=np.int32))
-                kept = [c for c in batch.schema.names if c != "text"]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in kept), pa.ListArray.from_arrays(offsets, pa.array(values.ravel()))], [*kept, "values"]
-                )
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def described(column: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch([column], ["text"])], "text")
+        values = np.concatenate([np.zeros((0, FEATURES)), *(features(p.column("text"), *lexicon.value) for p in parts)])
+        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, FEATURES, dtype=np.int32), pa.array(values.ravel()))
 
-        schema = StructType([f for f in table.schema if f.name != "text"]).add("values", ArrayType(DoubleType()))
-        return table.mapInArrow(run, schema).withColumn("features", array_to_vector("values")).drop("values")
+    # only texts go to Python, and only once: Spark does not repeat what it takes for nondeterministic
+    described = described.asNondeterministic()
 
-    describe(labelled.filter("part >= 10")).coalesce(4).write.parquet(f"{folder}/features")
+    learned = labelled.filter("part >= 10").withColumn("features", array_to_vector(described("text"))).drop("text")
+    learned.coalesce(4).write.parquet(f"{folder}/features")
     known = spark.read.parquet(f"{folder}/features").withColumn("label", F.col("toxic").cast("double"))
     fitting, checking = known.filter("part < 17"), known.filter("part >= 17")
-    scored = df.select(F.struct("*").alias("row"), F.col(text).alias("text")) if whole else df.select(F.col(key), F.col(text).alias("text"))
-    names = ["row"] if whole else [key]
+    scored = df.select(F.struct("*").alias("row")) if whole else df.select(F.col(key), F.col(text).alias("text"))
+    names, column = (["row"], F.col("row").getField(text)) if whole else ([key], F.col("text"))
     if fitting.select("label").distinct().count() < 2:
         return scored.select(*names, F.lit(0.0).alias("score"))
     trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(fitting)
-    scored = trees.transform(describe(scored))
+    scored = trees.transform(scored.select(*names, array_to_vector(described(column)).alias("features")))
     if checking.select("label").distinct().count() < 2:
         return scored.select(*names, F.get(F.expr("vector_to_array(probability)"), F.lit(1)).alias("score"))
     output = ["probability", "label"]
