@@ -40,6 +40,15 @@ def test_same_ids(pair):
         assert ids_of(encoder, text) == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_are_encoded_once(monkeypatch):
+    with open(PATH, encoding="utf-8") as file:
+        encoder = bpe.WordBpe(file.read())
+    encoded, word = [], encoder.word
+    monkeypatch.setattr(encoder, "word", lambda text: encoded.append(text) or word(text))
+    encoder.encode("Zorbel zorbel, (zorbel) ZORBEL! zorbel,")
+    assert encoded.count("zorbel") == 1
+
+
 def test_every_vocabulary_entry_as_a_word(pair):
     encoder, library = pair
     for token in list(library.get_vocab())[::3]:

@@ -12,6 +12,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,7 +27,8 @@ from vitalspark.llm.batches import slices
 
 #: Marks the end of a word inside the tables; no mapped byte uses this character.
 END = "\0"
-#: Words whose ids a worker keeps; beyond it the memory is emptied and filled anew.
+#: Words, and stretches without white space, whose ids a worker keeps; beyond it the memory is
+#: emptied and filled anew.
 KEPT_WORDS = 400_000
 #: Characters at which Python splits texts although they are not white space in Unicode.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -68,6 +70,7 @@ class WordBpe:
         self.adjacent = lru_cache(1 << 18)(self._adjacent)
         self.reachable = lru_cache(None)(self._reachable)
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def _adjacent(self, left: int, right: int, joined: int | None = None) -> bool:
         """Whether the merges leave ``left`` and ``right`` side by side.
@@ -103,12 +106,13 @@ class WordBpe:
         """Ids of one word, given in mapped bytes."""
         last: list[int | None] = [None] * (len(text) + 2)
         size = [0] * (len(text) + 2)
+        adjacent, reachable = self.adjacent, self.reachable
         for end, (length, token) in self.endings.iter(text + END):
             before = end + 1 - length
             if before == 0:
-                fits = self.reachable(token)
+                fits = reachable(token)
             else:
-                fits = last[before] is not None and self.adjacent(last[before], token)
+                fits = (left := last[before]) is not None and adjacent(left, token)
             if fits:
                 last[end + 1], size[end + 1] = token, length
         ids, at = [], len(text) + 1
@@ -118,12 +122,21 @@ class WordBpe:
         return ids[::-1]
 
     def piece(self, text: str) -> bytes:
-        """Ids, as 32-bit integers, of a stretch without white space."""
+        """Ids, as 32-bit integers, of a stretch without white space.
+
+        Its words are kept too: they return with other case and other marks around them.
+        """
         folded = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        ids: list[int] = []
+        words, out = self.words, []
+        if len(words) > KEPT_WORDS:
+            words.clear()
         for word in self.pattern.findall(folded):
-            ids += self.word("".join(map(self.letters.__getitem__, word.encode())))
-        return np.array(ids, np.int32).tobytes()
+            ids = words.get(word)
+            if ids is None:
+                mapped = "".join(map(self.letters.__getitem__, word.encode()))
+                ids = words[word] = array("i", self.word(mapped)).tobytes()
+            out.append(ids)
+        return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         """Ids, as 32-bit integers, of a whole text."""
