@@ -68,6 +68,14 @@ def test_same_as_direct_search(spark, monkeypatch, merge_bytes):
     assert sum(n for _, _, n in want.values()) > 60
 
 
+def test_lone_stretches_need_no_join(spark, capsys):
+    rows = [(1, 5, 70), (2, 9, 10), (2, 3, 80), (3, -4, 0), (4, 7, 1), (4, 7, 2)]
+    lone = repeats.lone_stretches(spark.createDataFrame(rows, "name long, doc long, run long"))
+    assert sorted(map(tuple, lone.collect())) == [(-4, 0), (5, 70)]
+    lone.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(df).collect() == []

@@ -191,6 +191,12 @@ def distinct_stretches(runs: DataFrame) -> DataFrame:
     )
 
 
+def lone_stretches(distinct: DataFrame) -> DataFrame:
+    """The stretch of each name that has only one: ``doc``, ``run``, which then are the least of the name."""
+    names = distinct.groupBy("name").agg(F.count("*").alias("stretches"), F.min("doc").alias("doc"), F.min("run").alias("run"))
+    return names.filter("stretches = 1").select("doc", "run")
+
+
 def narrow(stretches: DataFrame, width: int) -> DataFrame:
     """Split stretches by the distance from window to gram, into classes of ``width`` distances.
 
@@ -296,7 +302,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", whole
     runs = written(named_runs(texts, hashed=True).join(repeated, "name", "left_semi"), f"{folder}/runs")
     distinct = written(distinct_stretches(runs), f"{folder}/distinct")
     unlike = distinct.groupBy("name").count().filter("count > 1").select("name")
-    settled = distinct.join(unlike, "name", "left_anti").selectExpr("doc", "run >> 16 first", "(run >> 16) + ((run >> 8) & 255) last")
+    settled = lone_stretches(distinct).selectExpr("doc", "run >> 16 first", "(run >> 16) + ((run >> 8) & 255) last")
     open_runs = distinct.join(unlike, "name", "left_semi").groupBy("doc").agg(F.collect_list("run").alias("runs"), F.collect_list("name").alias("names"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
