@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes that one NumPy pass handles; a single longer text makes a slice of its own.
-SLICE_BYTES = 2 << 20
+#: Text bytes that one NumPy pass handles; a single longer text makes a slice of its own. A pass needs
+#: about 35 times as much memory, in every worker process.
+SLICE_BYTES = 512 << 10
 #: Odd, so that its powers have inverses modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)

@@ -51,6 +51,7 @@ class WordBpe:
         self.tokens = {i: t for t, i in model["vocab"].items()}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens |= {i: t for t, i in self.added.items()}
+        self.names = pa.array([self.tokens.get(i, "") for i in range(max(self.tokens) + 1)])
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pattern = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
@@ -171,8 +172,7 @@ def encode_batch(bpe: WordBpe, texts: pa.Array) -> pa.ListArray:
 
 def decode_batch(bpe: WordBpe, ids: pa.ListArray) -> pa.Array:
     """Token texts joined by one space, special tokens included."""
-    names = pa.array([bpe.tokens.get(i, "") for i in range(max(bpe.tokens) + 1)])
-    parts = pa.ListArray.from_arrays(ids.offsets, names.take(ids.flatten()))
+    parts = pa.ListArray.from_arrays(ids.offsets, bpe.names.take(ids.flatten()))
     return pc.binary_join(parts, " ")
 
 
