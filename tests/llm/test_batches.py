@@ -1,9 +1,13 @@
 """Working memory of text passes."""
 
+import re
 import tracemalloc
+from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from vitalspark.llm import batches
 from vitalspark.llm.near_duplicates import shingle_sets
@@ -25,3 +29,21 @@ def test_passes_over_many_texts_need_little_memory():
     finally:
         tracemalloc.stop()
     assert peak < 60_000_000
+
+
+def own_memory() -> int:
+    """Bytes of this process that belong to no file."""
+    return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) << 10
+
+
+def test_memory_of_past_batches_goes_back():
+    """A worker waits for its next task without the memory of the last one."""
+
+    def read() -> Iterator[pa.RecordBatch]:
+        for size in (1_000, 2_000, 3_000):
+            yield pa.record_batch([pc.binary_repeat(pa.array(["made up text "] * 1_000), size)], ["text"])
+
+    pa.default_memory_pool().release_unused()
+    before = own_memory()
+    assert sum(part.num_rows for part in batches.slices(read(), "text")) == 3_000
+    assert own_memory() - before < 10_000_000

@@ -25,7 +25,10 @@ PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of one slice hold about ``limit`` bytes."""
+    """Cut batches so that the texts of one slice hold about ``limit`` bytes.
+
+    Memory that Arrow holds for later use goes back after each batch, since workers outlive their task.
+    """
     for batch in batches:
         if batch.num_rows:
             sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
@@ -33,6 +36,8 @@ def slices(
             cuts = np.flatnonzero(np.diff(part)) + 1
             for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
                 yield batch.slice(start, end - start)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
