@@ -89,3 +89,20 @@ def test_texts_that_only_meet_beside_the_first_of_their_band(spark, monkeypatch)
         texts[doc] = " ".join(common + own + [f"end{doc}"])
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
     assert got == brute(texts, 5)
+
+
+def test_half_similar_texts_are_not_compared_with_a_whole_group(spark, monkeypatch):
+    """Made-up copies of one text: 90 with few edits, and 60 with too many to be linked to most others."""
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(150)], {}
+    for doc in range(150):
+        copy = list(base)
+        for place in rng.sample(range(150), rng.randint(1, 3) if doc % 5 < 3 else rng.randint(9, 12)):
+            copy[place] = f"new{rng.randrange(5000)}"
+        texts[doc] = " ".join(copy)
+    compared, confirm = [], near_duplicates.confirm
+    monkeypatch.setattr(near_duplicates, "confirm", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(df, words=2).collect()}
+    assert got == brute(texts, 2)
+    assert sum(compared) < 15 * len(texts), compared

@@ -129,6 +129,70 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return compared.filter(F.col("shared") * 100 >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
+def around_cores(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How the texts of each area (``area``, ``doc``, ``component``) relate to its core.
+
+    The core holds the shingles of more than half of an area's texts. ``inner`` counts those that a
+    text has. ``lacking`` is how many others it must share with any text that it is linked to, as the
+    core alone gives them at most ``inner`` common ones. ``outer`` lists others, rarest first, of which
+    two linked texts have one in common if they share any.
+    """
+    held = members.join(sets, "doc").withColumn("n", F.size("shingles"))
+    entries = held.select("area", "doc", F.explode("shingles").alias("shingle"))
+    areas = held.groupBy("area").agg(F.count("*").alias("members"), F.min("n").alias("least"))
+    frequent = entries.groupBy("area", "shingle").agg(F.count("*").alias("texts")).join(areas, "area").select(
+        "area", "shingle", "texts", (F.col("texts") * 2 > F.col("members")).alias("core")
+    )
+    counted = entries.join(frequent, ["area", "shingle"]).groupBy("doc").agg(
+        F.count("*").alias("n"), F.count_if("core").alias("inner"),
+        F.sort_array(F.collect_list(F.when(~F.col("core"), F.struct("texts", "shingle")))).alias("outer"),
+    )
+    smallest = F.greatest("least", F.ceil(F.col("n") * percent / 100))
+    lacking = F.ceil((F.col("n") + smallest) * percent / (100 + percent)) - F.col("inner")
+    taken = F.greatest(F.size("outer") + 1 - F.greatest("lacking", F.lit(1)), F.lit(0)).cast("int")
+    return counted.join(members, "doc").join(areas, "area").withColumn("lacking", lacking).select(
+        "area", "doc", "component", "n", "inner", "lacking",
+        F.filter(F.slice("outer", F.lit(1), taken), lambda s: s.texts > 1).shingle.alias("outer"),
+    )
+
+
+def links_across(members: DataFrame, sets: DataFrame, compared: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links (``a``, ``b``) that join the components of each area, without comparing all its texts.
+
+    Every text of another component is compared with the one nearest to the core. Two texts that are
+    then still apart can only be linked if both hold most of the core or if they share a shingle
+    outside it. ``compared`` has pairs that need no second look.
+    """
+    spark = members.sparkSession
+    around_cores(members, sets, percent).write.parquet(f"{folder}/cores")
+    texts = spark.read.parquet(f"{folder}/cores")
+    nearest = F.max_by(F.struct("doc", "component"), F.struct(F.col("inner") * 2 - F.col("n"), "doc"))
+    texts = texts.join(texts.groupBy("area").agg(nearest.alias("hub")), "area")
+    apart = F.col("component") != F.col("hub.component")
+    spokes = texts.filter(apart).select(F.least("hub.doc", "doc").alias("a"), F.greatest("hub.doc", "doc").alias("b"))
+    confirm(spokes.join(compared, ["a", "b"], "left_anti"), sets, percent).write.parquet(f"{folder}/spokes")
+    spokes = spark.read.parquet(f"{folder}/spokes")
+
+    ends = spokes.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    reached = texts.join(ends, "doc").select("area", "component").distinct().withColumn("reached", F.lit(True))
+    texts = texts.join(reached, ["area", "component"], "left").withColumn(
+        "component", F.when(F.col("reached"), F.col("hub.component")).otherwise(F.col("component"))
+    )
+    central = texts.filter("lacking <= 0").select("area", "doc", "component", "n", "inner", apart.alias("apart"))
+    x, y = central.filter("apart").alias("x"), central.alias("y")
+    enough = F.least("x.inner", "y.inner") * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
+    by_core = x.join(y, (F.col("x.area") == F.col("y.area")) & (F.col("x.component") != F.col("y.component")) & enough)
+    rare = texts.select("area", "doc", "component", F.explode("outer").alias("shingle"))
+    x, y = rare.alias("x"), rare.alias("y")
+    by_shingle = x.join(
+        y, (F.col("x.area") == F.col("y.area")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
+    )
+    pair = F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")
+    pairs = by_core.select(*pair).union(by_shingle.select(*pair)).distinct().join(compared, ["a", "b"], "left_anti")
+    pairs.write.parquet(f"{folder}/across")
+    return confirm(spark.read.parquet(f"{folder}/across"), sets, percent).union(spokes)
+
+
 def group_near_duplicates(
     df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -140,8 +204,8 @@ def group_near_duplicates(
     integers.
 
     Texts of equal sets count once. Each other one is compared with the first of every band it
-    is in; where a band still holds several groups, texts of different groups are compared too, each pair
-    in the first band that it shares.
+    is in. Bands that still hold several groups form areas with the bands they share texts with, and
+    links between the groups of an area are looked for by what its texts have in common.
     """
     spark, folder = df.sparkSession, job_folder(df.sparkSession, "near_duplicates")
     texts = df.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
@@ -172,22 +236,14 @@ def group_near_duplicates(
     groups = spark.read.parquet(f"{folder}/groups")
 
     placed = bands.join(groups.withColumnRenamed("id", "doc"), "doc", "left").select(
-        "band", "doc", F.coalesce("component", "doc").alias("component")
+        "band", "leader", "doc", F.coalesce("component", "doc").alias("component")
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    open_bands = placed.join(mixed.select("band"), "band", "left_semi").join(sketches.select("doc", "bits", "bands"), "doc")
-    open_bands.write.parquet(f"{folder}/open")
+    placed.join(mixed.select("band"), "band", "left_semi").write.parquet(f"{folder}/open")
     open_bands = spark.read.parquet(f"{folder}/open")
-    others = open_bands.toDF("b", "band", "other", "y", "bands_b")
-    first_shared = F.get(F.array_intersect("bands_a", "bands_b"), F.lit(0)) == F.col("band")
-    across = (
-        open_bands.toDF("a", "band", "component", "x", "bands_a").join(others, "band")
-        .filter((F.col("component") < F.col("other")) & alike("x", "y", percent) & first_shared)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .join(near, ["a", "b"], "left_anti")
-    )
-    across.write.parquet(f"{folder}/across")
-    confirm(spark.read.parquet(f"{folder}/across"), sets, percent).write.parquet(f"{folder}/more")
+    areas = connected(open_bands.select(F.col("leader").alias("a"), F.col("doc").alias("b")), f"{folder}/areas").toDF("doc", "area")
+    members = open_bands.select("doc", "component").distinct().join(areas, "doc")
+    links_across(members, sets, near, percent, folder).write.parquet(f"{folder}/more")
     more = spark.read.parquet(f"{folder}/more")
     for end in ("a", "b"):
         more = more.join(groups.toDF(end, "component"), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
