@@ -79,3 +79,13 @@ def test_lone_stretches_need_no_join(spark, capsys):
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(df).collect() == []
+
+
+def test_windows_of_a_text_are_hashed_once(spark, monkeypatch):
+    """Naming windows reads and hashes every text, so one pass must do."""
+    passes, named_runs = [], repeats.named_runs
+    monkeypatch.setattr(repeats, "named_runs", lambda *args, **kwargs: passes.append(1) or named_runs(*args, **kwargs))
+    texts = {1: "made-up text " * 3 + "x" * 120, 2: "other " + "x" * 120, 3: None}
+    found = repeats.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_bytes, bytes(r.kept), len(r.removed)) for r in found.collect()} == brute(texts, 100)
+    assert len(passes) == 1

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
@@ -77,7 +77,7 @@ def sort_shard(text: np.ndarray, length: int) -> np.ndarray:
     rank = np.zeros(len(text), np.uint64)
     for i in range(8):
         rank = (rank << np.uint64(8)) | np.roll(text, -i).astype(np.uint64)
-    order, known = np.argsort(rank, kind="stable"), 8
+    order, known = np.argsort(rank), 8
     while True:
         ordered = rank[order]
         new = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])]).astype(np.uint64)
@@ -86,7 +86,7 @@ def sort_shard(text: np.ndarray, length: int) -> np.ndarray:
         rank = np.empty_like(new)
         rank[order] = new
         rank = (rank << np.uint64(32)) | np.roll(rank, -known)
-        order, known = np.argsort(rank, kind="stable"), 2 * known
+        order, known = np.argsort(rank), 2 * known
 
 
 def preceding(shards: list[np.ndarray]) -> tuple[int, list[np.ndarray]]:
@@ -114,15 +114,16 @@ def merge_transforms(transforms: list[np.ndarray], steps: int) -> tuple[np.ndarr
     """
     shard = np.repeat(np.arange(len(transforms), dtype=np.int16), [len(t) for t in transforms])
     group = np.zeros(len(shard), np.int32)
-    before = np.empty(len(shard), np.uint16)
-    fresh = np.empty(len(shard), bool)
+    letters = np.concatenate(transforms)
+    ordered = np.sort(letters)
+    unlike = ordered[1:] != ordered[:-1]
+    before = np.empty_like(letters)
+    fresh = np.zeros(len(shard), bool)
     for _ in range(steps):
-        for k, transform in enumerate(transforms):
-            before[shard == k] = transform
+        before[np.argsort(shard, kind="stable")] = letters
         order = np.argsort(before, kind="stable")
-        shard, group, ordered = shard[order], group[order], before[order]
-        fresh[0] = False
-        fresh[1:] = (group[1:] != group[:-1]) | (ordered[1:] != ordered[:-1])
+        shard, group = shard[order], group[order]
+        fresh[1:] = (group[1:] != group[:-1]) | unlike
         group = np.cumsum(fresh, dtype=np.int32)
     return shard, group
 
@@ -161,25 +162,27 @@ def first_windows(stretches: list[bytes], docs: np.ndarray, firsts: np.ndarray,
     return np.stack([docs[stretch], firsts[stretch] + offset[new[breaks]], firsts[stretch] + offset[new[ends]]])
 
 
-def named_runs(texts: DataFrame, hashed: bool) -> DataFrame:
+def named_runs(texts: DataFrame) -> DataFrame:
     """Runs of windows of each text (``doc``, ``text``): ``doc``, ``name`` and ``run``, which packs the
     first window, the number of further ones and the distance to the gram.
 
-    With ``hashed``, ``low`` and ``high`` are hashes of the stretch of text that a run covers.
+    ``low`` and ``high`` are hashes of the stretch of text that a run covers.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             number, name, first, last, at = window_runs(data, offsets, LENGTH, GRAM)
-            found = {"doc": batch.column("doc").take(pa.array(number)), "name": name, "run": (first << 16) | ((last - first) << 8) | (at - first)}
-            if hashed:
-                begin, end = offsets[number] + first, offsets[number] + last + LENGTH
+            begin, end = offsets[number] + first, offsets[number] + last + LENGTH
+            found = {
+                "doc": batch.column("doc").take(pa.array(number)), "name": name,
+                "run": (first << 16) | ((last - first) << 8) | (at - first),
                 # inverted bytes stand for other random numbers, so the second hash is independent
-                found |= {"low": RollingHash(data)(begin, end).view(np.int64), "high": RollingHash(~data)(begin, end).view(np.int64)}
+                "low": RollingHash(data)(begin, end).view(np.int64), "high": RollingHash(~data)(begin, end).view(np.int64),
+            }
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.values()], list(found))
 
-    return texts.mapInArrow(run, "doc bigint, name bigint, run bigint" + (", low bigint, high bigint" if hashed else ""))
+    return texts.mapInArrow(run, "doc bigint, name bigint, run bigint, low bigint, high bigint")
 
 
 def distinct_stretches(runs: DataFrame) -> DataFrame:
@@ -298,8 +301,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", whole
     folder = job_folder(df.sparkSession, "repeats")
     texts = df.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
 
-    repeated = named_runs(texts, hashed=False).groupBy("name").count().filter("count > 1").select("name")
-    runs = written(named_runs(texts, hashed=True).join(repeated, "name", "left_semi"), f"{folder}/runs")
+    same_name = F.count("*").over(Window.partitionBy("name"))
+    runs = written(named_runs(texts).withColumn("runs", same_name).filter("runs > 1").drop("runs"), f"{folder}/runs")
     distinct = written(distinct_stretches(runs), f"{folder}/distinct")
     unlike = distinct.groupBy("name").count().filter("count > 1").select("name")
     settled = lone_stretches(distinct).selectExpr("doc", "run >> 16 first", "(run >> 16) + ((run >> 8) & 255) last")
